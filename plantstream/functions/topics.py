@@ -42,18 +42,15 @@ def filter_to_regex(topic_filter: str) -> str:
     """
     levels = topic_filter.split("/")
     parts: list[str] = []
+    regex = None
     for i, level in enumerate(levels):
-        last = i == len(levels) - 1
-        if level == "#" and last:
-            if parts:
-                return "^" + "/".join(parts) + "(/.*)?$"
-            return "^[^$].*$|^$"
-        if level == "+":
-            parts.append("[^/]*")
-        else:
-            parts.append(_quote(level))
-    regex = "^" + "/".join(parts) + "$"
-    if levels[0] == "+":
+        if level == "#" and i == len(levels) - 1:
+            regex = "^" + "/".join(parts) + "(/.*)?$" if parts else "^.*$"
+            break
+        parts.append("[^/]*" if level == "+" else _quote(level))
+    if regex is None:
+        regex = "^" + "/".join(parts) + "$"
+    if levels[0] in ("+", "#"):
         regex = "^(?!\\$)" + regex[1:]
     return regex
 
