@@ -39,7 +39,7 @@ def write_archive(spark: SparkSession, messages: DataFrame, root: str,
     lines = archive_lines_of(messages)
     if dates is not None:
         lines = lines.where(F.col("date").isin(*dates))
-    write_hourly_archive(spark, lines, root, new_staging(root), cap_bytes)
+    write_hourly_archive(spark, lines, root, cap_bytes=cap_bytes)
 
 
 def archive_equipment_hourly(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,28 +58,75 @@ def with_line_numbers(lines: DataFrame, order: list[str]) -> DataFrame:
     return lines.withColumn("line_no", F.row_number().over(w).cast("int"))
 
 
-def write_hourly_archive(spark: SparkSession, lines: DataFrame, root: str, staging: str,
-                         cap_bytes: int = DEFAULT_CAP_BYTES, batch_id: int = 0) -> None:
+def _escape(value: str) -> str:
+    # Directory names escape what a path cannot hold as %XX, as Spark's partition folders do.
+    out = []
+    for ch in value:
+        if ch in '"#%\'*/:=?\\{[]^' or ord(ch) < 0x20 or ord(ch) == 0x7F:
+            out.append("%{:02X}".format(ord(ch)))
+        else:
+            out.append(ch)
+    return "".join(out)
+
+
+def _file_writer(root: str, batch_id: int):
+    """Task-side writer: lines arrive sorted by (dir, hour, part, line_no); each
+    file is written under a temporary name and moved to its final name when
+    complete, so readers never see a partial file."""
+    import pyarrow as pa
+    import pyarrow.fs as pafs
+
+    def write(batches):
+        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        current, out, tmp, final, n = None, None, None, None, 0
+        made = set()
+
+        def close():
+            if out is not None:
+                out.close()
+                fs.move(tmp, final)
+        for b in batches:
+            cols = b.to_pydict()
+            for date, zone, equip, hour, part, line in zip(cols["date"], cols["zone_id"], cols["equip_id"],
+                                                            cols["hour"], cols["part"], cols["line"]):
+                key = (date, zone, equip, hour, part)
+                if key != current:
+                    close()
+                    folder = f"{base}/EQUIPMENT/date={date}/zone_id={_escape(zone)}/equip_id={_escape(equip)}"
+                    if folder not in made:
+                        fs.create_dir(folder, recursive=True)
+                        made.add(folder)
+                    name = f"equip-{hour}-{batch_id:06d}-{int(part):04d}.json"
+                    final = f"{folder}/{name}"
+                    tmp = f"{folder}/.{name}.inprogress"
+                    out = fs.open_output_stream(tmp)
+                    current = key
+                    n += 1
+                out.write((line + "\n").encode("utf-8"))
+        close()
+        yield pa.RecordBatch.from_pydict({"files": [n]})
+    return write
+
+
+def write_hourly_archive(spark: SparkSession, lines: DataFrame, root: str, staging: str | None = None,
+                         cap_bytes: int = DEFAULT_CAP_BYTES, batch_id: int = 0) -> int:
     """Write ``lines`` (date, zone_id, equip_id, window_start, line_no, line) as
     one file per directory and hour, rolling to a new part at ``cap_bytes``.
 
     Files are named ``equip-<yyyyMMddHH>-<batch>-<part>.json``; a streaming
-    micro-batch passes its batch id, so a replayed batch rewrites its own files."""
+    micro-batch passes its batch id, so a replayed batch rewrites its own
+    files.  Tasks write their files directly (in parallel) after the lines are
+    hash-partitioned by directory and hour; returns the number of files."""
     size = F.octet_length("line") + 1
     w = (Window.partitionBy("date", "zone_id", "equip_id", "window_start").orderBy("line_no")
          .rowsBetween(Window.unboundedPreceding, -1))
     d = (lines.withColumn("_before", F.coalesce(F.sum(size).over(w), F.lit(0)))
          .withColumn("part", F.floor(F.col("_before") / F.lit(cap_bytes)).cast("int"))
          .withColumn("hour", F.date_format("window_start", "yyyyMMddHH")))
-    parts = ["date", "zone_id", "equip_id", "hour", "part"]
-    (d.repartition(*[F.col(c) for c in parts]).sortWithinPartitions(*parts, "line_no")
-     .select(*parts, "line").write.mode("overwrite").partitionBy(*parts).text(staging))
-
-    def name_of(levels):
-        kv = dict(x.split("=", 1) for x in levels)
-        folder = f"EQUIPMENT/date={kv['date']}/zone_id={kv['zone_id']}/equip_id={kv['equip_id']}"
-        return folder, f"equip-{kv['hour']}-{batch_id:06d}-{int(kv['part']):04d}.json"
-    publish_files(spark, staging, root, name_of)
+    keys = ["date", "zone_id", "equip_id", "hour", "part"]
+    written = (d.repartition(*[F.col(c) for c in keys[:4]]).sortWithinPartitions(*keys, "line_no")
+               .select(*keys, "line").mapInArrow(_file_writer(root, batch_id), "files long"))
+    return int(written.agg(F.sum("files")).first()[0] or 0)
 
 
 def _unescape(c):
