@@ -10,6 +10,15 @@ from ..sources.records import decode_records
 from . import base
 
 
+# Reference SQL of redelivered_records over a table named shard_records.
+REDELIVERED_RECORDS_SQL = """
+SELECT shard_id, sequence_number, min(arrival_ts) AS arrival_ts, count(*) AS copies
+FROM shard_records
+GROUP BY shard_id, sequence_number
+HAVING count(*) > 1
+"""
+
+
 def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
     """(shard, sequence number) pairs delivered more than once."""
     r = base.shard_records(spark, folder)

@@ -191,6 +191,20 @@ def shard_throughput(spark: SparkSession, folder: str, poll_cap: int = 500) -> D
         "shard_id", "minute_start", "records", "peak_slot_records", "over_cap", "bytes")
 
 
+# Reference SQL of key_skew_report over a table named shard_records.
+KEY_SKEW_REPORT_SQL = """
+WITH k AS (
+  SELECT partition_key, count(*) AS records, count(DISTINCT shard_id) AS shards
+  FROM shard_records GROUP BY partition_key
+)
+SELECT partition_key, records,
+       records / (SELECT count(*) FROM shard_records) AS share,
+       CAST(rank() OVER (ORDER BY records DESC) AS INTEGER) AS rank,
+       shards
+FROM k
+"""
+
+
 def key_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     """Records, share, rank and shard spread per producer key."""
     r = base.shard_records(spark, folder)
