@@ -70,3 +70,21 @@ def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str) -> D
     same = Window.partitionBy(quoted(id_col), quoted(key)).orderBy(quoted(id_col))
     return (joined.withColumn(order, F.row_number().over(same)).where(quoted(order) == 1)
             .select(*[quoted(c) for c in names]))
+
+
+def byte_table(values: DataFrame, size: int) -> bytes:
+    """The column ``value`` (0 to 127) by ``place`` (0 to size - 1) as one byte string; 0 where no row is.
+
+    Rows of one place are joined by a bitwise or.
+    """
+    blank = values.sparkSession.range(size).select(F.col("id").alias("place"), F.lit(0).alias("value"))
+    filled = values.select(F.col("place").cast("long"), F.col("value").cast("int")).union(blank)
+    by_place = filled.groupBy("place").agg(F.bit_or("value").alias("value"))
+    digits = F.transform(F.sort_array(F.collect_list(F.struct("place", "value"))),
+                         lambda x: F.lpad(F.hex(x["value"]), 2, "0"))
+    return bytes(by_place.agg(F.unhex(F.array_join(digits, "")).alias("bytes")).first()["bytes"])
+
+
+def byte_at(table: bytes, place: Column) -> Column:
+    """The value that :func:`byte_table` put at ``place``."""
+    return F.ascii(F.substring(F.lit(table), (place + 1).cast("int"), 1).cast("string"))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import free_name, quoted, read_table, written
+from .common import byte_at, byte_table, free_name, quoted, read_table, written
 
 # Bits used of each byte of a filter: the others would not be plain characters.
 BITS = 7
@@ -44,18 +44,13 @@ class BloomLevel:
         self.hashes = max(1, round(-math.log2(false_positives)))
         self.size = BITS * max(16, math.ceil(count * -math.log2(false_positives) * 1.4427 / BITS))
         places = keys.select(F.explode(F.array(*_positions(F.col("key"), level, self.hashes, self.size))).alias("at"))
-        ones = places.select(F.floor(F.col("at") / BITS).alias("byte"),
+        ones = places.select(F.floor(F.col("at") / BITS).alias("place"),
                              F.call_function("shiftleft", F.lit(1), (F.col("at") % BITS).cast("int")).alias("value"))
-        blank = keys.sparkSession.range(self.size // BITS).select(F.col("id").alias("byte"), F.lit(0).alias("value"))
-        filled = ones.union(blank).groupBy("byte").agg(F.bit_or("value").alias("value"))
-        ordered = F.transform(F.sort_array(F.collect_list(F.struct("byte", "value"))),
-                              lambda x: F.lpad(F.hex(x["value"]), 2, "0"))
-        self.bits = bytes(filled.agg(F.unhex(F.array_join(ordered, "")).alias("bits")).first()["bits"])
+        self.bits = byte_table(ones, self.size // BITS)
 
     def holds(self, key: Column) -> Column:
         def bit(at: Column) -> Column:
-            byte = F.ascii(F.substring(F.lit(self.bits), (F.floor(at / BITS) + 1).cast("int"), 1).cast("string"))
-            return F.getbit(byte, (at % BITS).cast("int")) == 1
+            return F.getbit(byte_at(self.bits, F.floor(at / BITS)), (at % BITS).cast("int")) == 1
 
         return reduce(lambda a, b: a & b, map(bit, _positions(key, self.level, self.hashes, self.size)))
 
