@@ -10,7 +10,7 @@ expression, so parsing stays inside the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
@@ -25,8 +25,19 @@ def decode_utf8(binary: Column) -> Column:
     return F.make_valid_utf8(binary.cast("string"))
 
 
-def parse_object(text: Column) -> Column:
-    """Variant of the JSON object ``text`` holds, or null.
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns that later steps read instead of computing again.
+
+    Filters on a plain projection are pushed below it, and with them a copy
+    of every expression they mention, such as a whole JSON parse.  They stop
+    at a generator, so the values come out of one that makes one row each.
+    """
+    kept = df.drop(*columns)
+    return kept.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def with_object(df: DataFrame, text: Column, out: str = "doc") -> DataFrame:
+    """Add the Variant of the JSON object ``text`` holds, or null, as column ``out``.
 
     Accepts exactly one JSON object with JSON white space around it and one
     optional leading byte-order mark.  The text is wrapped in brackets before
@@ -36,14 +47,16 @@ def parse_object(text: Column) -> Column:
     object wrapper (run only when the text has a ``]``) rejects that case.
     """
     body = F.regexp_replace(text, "^\\uFEFF", "")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    only_one = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    is_obj = F.schema_of_variant(first).startswith("OBJECT")
     closed = F.when(F.instr(body, "]") == 0, F.lit(True)).otherwise(
         F.try_parse_json(F.concat(F.lit('{"k":'), body, F.lit("}"))).isNotNull()
     )
-    return F.when(wrapped.isNotNull() & only_one & is_obj & closed, first)
+    parsed = computed_once(df, {"_wrapped": F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "_closed": closed})
+    wrapped = F.col("_wrapped")
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    only_one = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    is_object = F.schema_of_variant(first).startswith("OBJECT")
+    found = F.when(wrapped.isNotNull() & only_one & is_object & F.col("_closed"), first)
+    return computed_once(parsed, {out: found}).drop("_wrapped", "_closed")
 
 
 def field(doc: Column, name: str) -> Column:

@@ -10,7 +10,7 @@ UNKNOWN_CATEGORY_TOPIC = "sensor.unknown_category_topic"
 
 # Names a Kafka broker accepts: 1 to 249 of letters, digits, '.', '_', '-',
 # and neither '.' nor '..'.
-_LEGAL_TOPIC = r"^[A-Za-z0-9._-]{1,249}$"
+_LEGAL_TOPIC = r"^[A-Za-z0-9._-]{1,249}\z"
 
 
 def legal_topic(topic: Column) -> Column:
@@ -45,14 +45,14 @@ def filter_to_regex(topic_filter: str) -> str:
     regex = None
     for i, level in enumerate(levels):
         if level == "#" and i == len(levels) - 1:
-            regex = "^" + "/".join(parts) + "(/.*)?$" if parts else "^.*$"
+            regex = "^" + "/".join(parts) + "(/.*)?\\z" if parts else "^.*\\z"
             break
         parts.append("[^/]*" if level == "+" else _quote(level))
     if regex is None:
-        regex = "^" + "/".join(parts) + "$"
+        regex = "^" + "/".join(parts) + "\\z"
     if levels[0] in ("+", "#"):
         regex = "^(?!\\$)" + regex[1:]
-    return regex
+    return "(?s)" + regex  # a level may hold line breaks
 
 
 def _quote(text: str) -> str:

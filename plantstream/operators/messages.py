@@ -34,10 +34,10 @@ def parse_messages(df: DataFrame, text: str = "value") -> DataFrame:
     Adds ``doc`` (Variant object or null), ``is_object``, ``category``,
     ``sensor_type`` (JSON strings only), ``val`` (JSON numbers only),
     ``zone_id``, ``equip_id``, ``worker_id``, ``device_id``, ``has_utc`` and
-    ``utc_ms`` (epoch milliseconds, coerced leniently).  Unused columns are
-    pruned by the optimizer, so callers pay only for what they read.
+    ``utc_ms`` (epoch milliseconds, coerced leniently).  Filters on these
+    columns read them and don't repeat the parse.
     """
-    parsed = df.withColumn("doc", J.parse_object(F.col(text)))
+    parsed = J.with_object(df, F.col(text))
     doc = F.col("doc")
     utc = J.field(doc, "utc_ingestion_time")
     cols = {
@@ -50,7 +50,7 @@ def parse_messages(df: DataFrame, text: str = "value") -> DataFrame:
     }
     for name, key in TEXT_FIELDS.items():
         cols[name] = J.as_text(J.field(doc, key))
-    return parsed.withColumns(cols)
+    return J.computed_once(parsed, cols)
 
 
 def localize_time(df: DataFrame, clock_col: str = "arrival_ts",

@@ -140,7 +140,7 @@ def invalid_reading_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def parsed_archive(lines: DataFrame) -> DataFrame:
     """Archive lines with their directory parts and the line parsed as an object."""
-    d = split_dir(lines).withColumn("doc", J.parse_object(F.col("line")))
+    d = J.with_object(split_dir(lines), F.col("line"))
     return d.withColumn("is_object", F.col("doc").isNotNull())
 
 

@@ -53,7 +53,7 @@ def mqtt_topic_payload_mismatch(spark: SparkSession, folder: str) -> DataFrame:
             .when(no_empty & (first == "wearable") & (n == 4), "zone_device_sensor"))
     d = m.withColumn("_kind", kind).where(F.col("_kind").isNotNull())
     d = d.withColumn("value", J.decode_utf8(F.col("payload")))
-    d = d.withColumn("doc", J.parse_object(F.col("value"))).where(F.col("doc").isNotNull())
+    d = J.with_object(d, F.col("value")).where(F.col("doc").isNotNull())
     doc = F.col("doc")
     zone = J.as_text(J.field(doc, "zoneId"))
     equip = J.as_text(J.field(doc, "equipId"))

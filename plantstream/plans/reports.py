@@ -114,7 +114,7 @@ def worker_danger_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lag_ms() -> F.Column:
-    return F.unix_millis("arrival_ts") - F.col("utc_ms")
+    return F.try_subtract(F.unix_millis("arrival_ts"), F.col("utc_ms"))
 
 
 def equipment_clock_lag(spark: SparkSession, folder: str) -> DataFrame:

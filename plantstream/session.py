@@ -48,8 +48,7 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
         )
     root = tempfile.mkdtemp(prefix="plantstream-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
+    sc.setCheckpointDir(root)  # later calls find it there: the setting itself can't change at run time
     return sc.getCheckpointDir().rstrip("/")
 
 
