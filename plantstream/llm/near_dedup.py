@@ -27,6 +27,12 @@ REGISTERS = BANDS * ROWS
 BASE, STEPS = 1.1, 254
 # Standard errors below the wanted similarity at which an estimate rules a pair out.
 SLACK = 5.0
+# Members of a band that its nodes are compared with in one turn.
+HUBS = 6
+# Turns end when one links fewer than one node in so many.
+YIELD = 100
+# Shingles are counted together in so many cells, to put them in order of rarity.
+CELLS = 1 << 16
 # Text bytes hashed at once.
 CHUNK = 4_000_000
 
@@ -181,13 +187,22 @@ def _likely(pairs: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
             .where(likely("ra", "rb", "na", "nb")).select("a", "b"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough."""
+def _full_sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """The whole shingle set of each wanted node."""
 
     def sets(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             yield pd.DataFrame({"node": part["node"], "shingles": [s.tobytes() for s in shingle_sets(part["text"].tolist(), words)]})
 
+    texts = nodes.join(wanted, "node", "left_semi").select("node", F.col("doc_id").alias("d"), F.col("text_key").alias("k"))
+    return written(docs.join(texts, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")))
+                   .select("node", "text").mapInPandas(sets, "node long, shingles binary")
+                   .dropDuplicates(["node"]), "near-sets")
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets are similar enough."""
+
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
@@ -197,13 +212,63 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, words: int,
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pd.Series(out, dtype=bool)
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = nodes.join(wanted, "node", "left_semi").select("node", F.col("doc_id").alias("d"), F.col("text_key").alias("k"))
-    full = written(docs.join(texts, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")))
-                   .select("node", "text").mapInPandas(sets, "node long, shingles binary")
-                   .dropDuplicates(["node"]), "near-sets")
     side = lambda x: full.select(F.col("node").alias(x), F.col("shingles").alias(f"s{x}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(similar("sa", "sb")).select("a", "b")
+    return written(pairs.join(side("b"), "b").join(side("a"), "a").where(similar("sa", "sb")).select("a", "b"), "near-links")
+
+
+def _hub_pairs(banded: DataFrame, count: int, turn: int) -> DataFrame:
+    """Pairs of every node with ``count`` members of its band; each turn picks others.
+
+    ``banded`` has the columns band, node and label; pairs of one label are left out.
+    """
+    rng = np.random.default_rng(turn)
+    orders = [int(x) for x in rng.integers(-(1 << 63), (1 << 63) - 1, count)]
+    hub = [F.min(F.col("node").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)) for o in orders]
+    hubs = banded.groupBy("band").agg(F.array_distinct(F.array(*hub)).alias("hubs"))
+    asked = banded.join(hubs, "band").select("node", "label", F.explode("hubs").alias("hub")).distinct()
+    labels = banded.select(F.col("node").alias("hub"), F.col("label").alias("theirs")).distinct()
+    return (asked.join(labels, "hub").where("label != theirs")
+            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+
+
+def _rare_pairs(apart: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes with different labels that share one of their rarest shingles.
+
+    Sets that share ``percent`` per cent of their union must, whatever the
+    order, share one of their first shingles.  In order of rarity, documents
+    that have only a common passage in common don't meet.
+    """
+    labels = apart.select("node", "label").distinct()
+    sets = full.join(labels, "node")
+
+    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(CELLS, dtype=np.int64)
+        for part in parts:
+            for s in part["shingles"]:
+                seen += np.bincount((np.frombuffer(s, np.uint64) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+        yield pd.DataFrame({"cell": np.flatnonzero(seen), "n": seen[seen > 0]})
+
+    counted = sets.select("shingles").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    common = np.zeros(CELLS, dtype=np.int64)
+    common[counted["cell"]] = counted["n"]
+
+    def first(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            for node, label, s in zip(part["node"], part["label"], part["shingles"]):
+                s = np.frombuffer(s, np.uint64)
+                order = np.lexsort((s, common[(s % np.uint64(CELLS)).astype(np.int64)]))
+                lead = len(s) - -(-len(s) * percent // 100) + 1
+                yield pd.DataFrame({"shingle": s[order[:lead]].view(np.int64), "node": node, "label": label,
+                                    "n": len(s), "left": len(s) - np.arange(lead)})
+
+    leads = written(sets.select("node", "label", "shingles").mapInPandas(first, "shingle long, node long, label long, n long, left long"), "near-leads")
+    side = lambda x: leads.select("shingle", F.col("node").alias(x), F.col("label").alias(f"l{x}"), F.col("n").alias(f"n{x}"),
+                                  F.col("left").alias(f"r{x}"))
+    left, right = side("a"), side("b")
+    # After the first shared shingle, as many must be left as the sets have to share.
+    fits = F.least("ra", "rb") * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
+    return left.join(right, (left["shingle"] == right["shingle"]) & (F.col("a") < F.col("b")) & (F.col("la") != F.col("lb"))
+                     & fits).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -217,10 +282,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     A text without words, or a null text, is linked with nothing.
     ``component_id`` is the smallest id of the group, ``kept`` marks its row.
 
-    Copies with equal sets count as one node.  Within a band, nodes are first
-    compared with three of its members; only nodes that this leaves in
-    different groups are then compared with each other, so a large group of
-    near copies costs no more than its size.
+    Copies with equal sets count as one node.  The nodes of a band are compared
+    with a few of its members at a time, which soon joins even a large group of
+    near copies.  Nodes of a band that are still in different groups are then
+    compared if they share one of their rarest shingles, as similar sets must.
 
     Columns: doc_id, n_shingles, component_id, kept and text_key.
     """
@@ -234,30 +299,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         .select("node", "one.doc_id", "one.text_key", "n_shingles", "bands", "registers"), "near-nodes")
 
     banded = nodes.select(F.explode("bands").alias("band"), "node")
-    # Three members of each band, the least in three different orders.
-    orders = (0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D)
-    hubs = (banded.groupBy("band").agg(F.count("*").alias("n"), *[
-        F.min(F.col("node").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)).alias(f"h{i}") for i, o in enumerate(orders)])
-        .where("n > 1").select("band", F.array_distinct(F.array("h0", "h1", "h2")).alias("hubs")))
-    shared = written(banded.join(hubs, "band"), "near-bands")
-    pairs = (shared.select("node", F.explode("hubs").alias("hub")).where("node != hub")
-             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
-    likely = written(_likely(pairs, nodes, percent / 100), "near-likely")
-    links = written(_confirmed(likely, rows, nodes, words, percent), "near-links")
-    groups = connected(links)
-
-    # What shares a band but not yet a group is compared with each other.
-    label = F.coalesce("group", "node").alias("label")
-    labelled = shared.select("band", "node").join(groups, "node", "left").select("band", "node", label)
-    split = labelled.groupBy("band").agg((F.min("label") != F.max("label")).alias("split")).where("split").select("band")
-    apart = written(labelled.join(split, "band", "left_semi"), "near-apart")
-    left, right = (apart.select("band", F.col("node").alias(x), F.col("label").alias(f"l{x}")) for x in "ab")
-    rest = (left.join(right, "band").where("a < b and la != lb").select("a", "b").distinct()
-            .join(likely, ["a", "b"], "left_anti"))
-    more = written(_likely(rest, nodes, percent / 100), "near-likely")
-    if not more.isEmpty():
-        links = links.union(written(_confirmed(more, rows, nodes, words, percent), "near-links"))
+    full_bands = banded.groupBy("band").count().where("count > 1").select("band")
+    shared = written(banded.join(full_bands, "band", "left_semi"), "near-bands")
+    full = _full_sets(rows, nodes, shared.select("node").distinct(), words)
+
+    apart = shared.withColumn("label", F.col("node"))
+    links, turn, rest = None, 0, False
+    while True:
+        pairs = _rare_pairs(apart, full, percent) if rest else _hub_pairs(apart, HUBS, turn)
+        found = _confirmed(_likely(pairs, nodes, percent / 100), full, percent)
+        links = found if links is None else links.union(found)
         groups = connected(links)
+        if rest:
+            break
+        labelled = shared.join(groups, "node", "left").select("band", "node", F.coalesce("group", "node").alias("label"))
+        split = labelled.groupBy("band").agg((F.min("label") != F.max("label")).alias("split")).where("split").select("band")
+        apart = written(labelled.join(split, "band", "left_semi"), "near-apart")
+        turn, rest = turn + 1, found.count() * YIELD <= full.count()
 
     members = sketches.join(groups, "node", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("group", "node").alias("group"))
