@@ -27,8 +27,8 @@ REGISTERS = BANDS * ROWS
 BASE, STEPS = 1.1, 254
 # Standard errors below the wanted similarity at which an estimate rules a pair out.
 SLACK = 5.0
-# Members of a band that its nodes are compared with in one turn.
-HUBS = 6
+# Members of a band, by one order of all nodes, that its nodes are compared with in one turn.
+HUBS = 1
 # Turns end when one links fewer than one node in so many.
 YIELD = 100
 # Shingles are counted together in so many cells, to put them in order of rarity.
