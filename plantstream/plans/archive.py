@@ -6,6 +6,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions import json_fields as J
 from ..functions.clock import local_date
@@ -76,19 +77,26 @@ def bundle_windows(spark: SparkSession, folder: str) -> DataFrame:
     return bundles(base.messages(spark, folder))
 
 
+PREVIEW_CHARS = 200
+# An equipment message names its category, which takes over 20 characters: so many messages fill any preview.
+PREVIEW_MESSAGES = PREVIEW_CHARS // 20
+
+
 def window_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Key, window start, count, JSON-array size and preview of every hourly bundle.
 
-    Counts and sizes are partial aggregates; only the preview needs the
-    bundle's first 200 characters, which come from its first messages."""
-    e = labelled_value(base.equipment(base.messages(spark, folder)))
-    g = e.groupBy(F.col("zone_key").alias("zone_id"), F.col("equip_key").alias("equip_id"),
-                  "window_start", "bucket_path").agg(
-        F.count("*").alias("record_count"),
-        F.sum(F.length("out_value")).alias("_chars"),
-        F.min_by(F.struct(*ARRIVAL_ORDER, F.substring("out_value", 1, 200).alias("v")),
-                 F.struct(*ARRIVAL_ORDER)).alias("_first"))
-    preview = F.substring(F.concat("bucket_path", F.lit("|"), F.col("_first.v")), 1, 200)
+    The preview is the start of the bundle's directory, a bar and its messages,
+    each closed by a newline."""
+    e = labelled_value(base.equipment(base.messages(spark, folder))).select(
+        F.col("zone_key").alias("zone_id"), F.col("equip_key").alias("equip_id"), "window_start", "bucket_path",
+        *ARRIVAL_ORDER, F.length("out_value").alias("chars"), F.substring("out_value", 1, PREVIEW_CHARS).alias("v"))
+    keys = ["zone_id", "equip_id", "window_start", "bucket_path"]
+    e = e.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy(*ARRIVAL_ORDER)))
+    g = e.groupBy(*keys).agg(
+        F.count("*").alias("record_count"), F.sum("chars").alias("_chars"),
+        F.array_sort(F.collect_list(F.when(F.col("n") <= PREVIEW_MESSAGES, F.struct("n", "v")))).alias("_first"))
+    text = F.array_join(F.transform("_first", lambda x: F.concat(x["v"], F.lit("\n"))), "")
+    preview = F.substring(F.concat("bucket_path", F.lit("|"), text), 1, PREVIEW_CHARS)
     return g.select("zone_id", "equip_id", "window_start", "bucket_path", "record_count",
                     (F.col("_chars") + F.col("record_count") + 1).cast("long").alias("array_chars"),
                     preview.alias("preview"))
@@ -101,7 +109,7 @@ def export_topics_to_folders(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "topics")
     m.write.mode("overwrite").partitionBy("topic").parquet(f"{root}/rows")
     staging = new_staging(root)
-    m.select("topic", "value").repartition("topic").write.mode("overwrite").partitionBy("topic").text(staging)
+    m.select("topic", "value").write.mode("overwrite").partitionBy("topic").text(staging)
 
     def name_of(levels):
         kv = dict(x.split("=", 1) for x in levels)

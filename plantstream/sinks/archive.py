@@ -1,8 +1,7 @@
 """The hourly equipment archive writer.
 
-Lines are written once per (directory, hour, part) by Spark's partitioned
-text writer into a staging folder of this run, then each finished file is
-moved to ``<root>/EQUIPMENT/<bucket path>/equip-<yyyyMMddHH>-<batch>-<part>.json``.
+Tasks write one file per (directory, hour, part) and give it its final name,
+``<root>/EQUIPMENT/<bucket path>/equip-<yyyyMMddHH>-<batch>-<part>.json``, when it is complete.
 Names depend only on the data, so rerunning on the same input replaces the
 same files (idempotent).  Ids are partition values, which Spark escapes, so
 a '/' or '=' inside an id never creates another directory level.
@@ -11,6 +10,7 @@ a '/' or '=' inside an id never creates another directory level.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,6 +52,17 @@ def publish_files(spark: SparkSession, staging: str, root: str, name_of) -> int:
     return moved
 
 
+def full_address(spark: SparkSession, root: str) -> str:
+    """``root`` with the file system it belongs to, as every executor must see it.
+
+    A path without a scheme lies in the cluster's default file system, which
+    is seldom an executor's own disk."""
+    fs, jvm = _fs(spark, root)
+    scheme, _, path = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(root)).toString().partition(":")
+    host, path = ("", path) if not path.startswith("//") else path[2:].partition("/")[::2]
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{host}/{quote(path.lstrip('/'))}"
+
+
 def with_line_numbers(lines: DataFrame, order: list[str]) -> DataFrame:
     """Number lines 1, 2, ... within each (bucket_path, window_start) in ``order``."""
     w = Window.partitionBy("bucket_path", "window_start").orderBy(*order)
@@ -77,7 +88,7 @@ def _file_writer(root: str, batch_id: int):
     import pyarrow.fs as pafs
 
     def write(batches):
-        fs, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        fs, base = pafs.FileSystem.from_uri(root)
         current, out, tmp, final, n = None, None, None, None, 0
         made = set()
 
@@ -108,7 +119,7 @@ def _file_writer(root: str, batch_id: int):
     return write
 
 
-def write_hourly_archive(spark: SparkSession, lines: DataFrame, root: str, staging: str | None = None,
+def write_hourly_archive(spark: SparkSession, lines: DataFrame, root: str,
                          cap_bytes: int = DEFAULT_CAP_BYTES, batch_id: int = 0) -> int:
     """Write ``lines`` (date, zone_id, equip_id, window_start, line_no, line) as
     one file per directory and hour, rolling to a new part at ``cap_bytes``.
@@ -125,7 +136,7 @@ def write_hourly_archive(spark: SparkSession, lines: DataFrame, root: str, stagi
          .withColumn("hour", F.date_format("window_start", "yyyyMMddHH")))
     keys = ["date", "zone_id", "equip_id", "hour", "part"]
     written = (d.repartition(*[F.col(c) for c in keys[:4]]).sortWithinPartitions(*keys, "line_no")
-               .select(*keys, "line").mapInArrow(_file_writer(root, batch_id), "files long"))
+               .select(*keys, "line").mapInArrow(_file_writer(full_address(spark, root), batch_id), "files long"))
     return int(written.agg(F.sum("files")).first()[0] or 0)
 
 

@@ -1,7 +1,7 @@
 """A keyed table that absorbs batches by merge (upsert), with exactly-once batches.
 
 Each applied batch writes a complete new version of the table under
-``<root>/v=<n>`` and then a small marker naming it, so readers never see a
+``<root>/v=<n>`` and then a marker file named by its number, so readers never see a
 half-written version and a failed batch leaves the previous one in force.
 The record ids already merged are kept beside the table, so replaying a batch
 (or a record redelivered in a later batch) changes nothing.  All work is
@@ -24,26 +24,17 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 
 def current_version(spark: SparkSession, root: str) -> int:
-    fs, p, jvm = _jvm_fs(spark, f"{root}/_current")
+    """The highest published version, 0 before the first."""
+    fs, p, _ = _jvm_fs(spark, f"{root}/published")
     if not fs.exists(p):
         return 0
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
-        return int(reader.readLine().strip())
-    finally:
-        stream.close()
+    return max((int(f.getPath().getName()) for f in fs.listStatus(p)), default=0)
 
 
 def _publish(spark: SparkSession, root: str, version: int) -> None:
-    fs, p, jvm = _jvm_fs(spark, f"{root}/_current.tmp")
-    out = fs.create(p, True)
-    out.write(bytearray(f"{version}\n", "utf-8"))
-    out.close()
-    target = jvm.org.apache.hadoop.fs.Path(f"{root}/_current")
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(p, target)
+    """An empty file named by the version: it is there or not, never half-written, and none is replaced."""
+    fs, p, _ = _jvm_fs(spark, f"{root}/published/{version}")
+    fs.create(p, False).close()
 
 
 def read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
