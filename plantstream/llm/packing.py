@@ -30,6 +30,8 @@ END_OF_DOCUMENT = 1
 GRAIN = 8
 # Distance from the optimum, as a share, at which pattern search ends.
 GAP = 1e-3
+# Exchanges of patterns after which the inverse of the basis is computed anew, against rounding errors.
+REFRESH = 50
 # Pieces numbered in one task, on average.
 RANKED = 200_000
 
@@ -107,14 +109,22 @@ def cutting_plan(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[
     # Slightly uneven demands keep every exchange of patterns an improvement.
     demand = counts * (1 + 1e-9 * np.arange(1, n + 1)) + 1e-7 * np.arange(1, n + 1)
     basis = np.diag(capacity // sizes).astype(np.float64)
+    inverse, steps = np.linalg.inv(basis), 0
     while True:
-        times = np.linalg.solve(basis, demand)
-        value, pattern = best_pattern(np.linalg.solve(basis.T, np.ones(n)), sizes, capacity)
+        times = inverse @ demand
+        value, pattern = best_pattern(inverse.sum(axis=0), sizes, capacity)
         if value <= 1 + GAP:
             break
-        change = np.linalg.solve(basis, pattern.astype(np.float64))
+        change = inverse @ pattern
         ratio = np.where(change > 1e-9, np.maximum(times, 0) / np.where(change > 1e-9, change, 1), np.inf)
-        basis[:, int(ratio.argmin())] = pattern
+        out, steps = int(ratio.argmin()), steps + 1
+        basis[:, out] = pattern
+        if steps % REFRESH:
+            row = inverse[out] / change[out]
+            inverse -= np.outer(change, row)
+            inverse[out] = row
+        else:
+            inverse = np.linalg.inv(basis)
     patterns = basis.T.round().astype(np.int64)
     uses = np.floor(np.maximum(times, 0)).astype(np.int64)
     while ((left := counts - uses @ patterns) < 0).any():  # by the unevenness above
