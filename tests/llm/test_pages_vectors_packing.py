@@ -5,6 +5,9 @@ import zlib
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from plantstream.llm import html_text, nearest, packing, url_filter
@@ -64,6 +67,25 @@ def test_neighbours_against_all_products(spark, data_dir):
     assert np.mean(hits) >= 0.9
 
 
+@pytest.mark.parametrize("close", [False, True])
+def test_neighbours_among_full_blocks_of_unequal_lengths(spark, scratch, close):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(3 * nearest.BLOCK_ROWS, 64))
+    if close:  # groups of 48 vectors with small angles between them
+        vectors = np.repeat(vectors[::48], 48, axis=0) + 0.2 * vectors
+    vectors *= (rng.lognormal(0, 1, len(vectors)) / np.linalg.norm(vectors, axis=1))[:, None]
+    pq.write_table(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}), f"{scratch}/vectors.parquet")
+    table, found = spark.read.parquet(f"{scratch}/vectors.parquet"), {}
+    for r in nearest.nearest_neighbours(table, F.col("vec_id") % 200 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = []
+    for q in range(0, len(vectors), 200):
+        score = vectors @ vectors[q]
+        score[q] = -np.inf
+        hits.append(len(found[q] & set(np.argsort(-score)[:20].tolist())) / 20)
+    assert np.mean(hits) >= 1 - nearest.MISSED
+
+
 def test_unusable_and_equal_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, None), (2, [0.0, 0.0]), (3, [float("nan"), 1.0]), (4, [None, 1.0]), (20, [2.0, 0.0]),
             *[(i, [1.0, 0.0]) for i in range(21, 30)]]
