@@ -30,6 +30,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is never read as text of the page.
 UNREAD = frozenset("script style title template noscript svg iframe object head select textarea button".split())
+# All that a head can hold; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements that end where the next one of their kind begins.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -62,7 +64,15 @@ class Blocks(HTMLParser):
         return ["always", *sorted(seen), f"own {own}", f"size {min(9, size.bit_length())}",
                 f"links {min(3, 4 * self.linked // size)}", f"ends {text[-1] in '.!?:'}", f"copyright {'©' in text}"]
 
+    def end_head(self, whatever_is_open: bool = False) -> None:
+        """Close an open head, by default only if no element in it is still open."""
+        at = next((i for i, (tag, _) in enumerate(self.open) if tag == "head"), None)
+        if at is not None and (whatever_is_open or at == len(self.open) - 1):
+            self.drop(at)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.unread and tag not in IN_HEAD:
+            self.end_head(tag == "body")
         if tag not in INLINE:
             self.end_block()
         elif tag == "br":
@@ -97,6 +107,8 @@ class Blocks(HTMLParser):
             self.drop(at)
 
     def handle_data(self, data: str) -> None:
+        if self.unread and data.strip():
+            self.end_head()
         if not self.unread:
             self.text.append(data)
             if self.links:

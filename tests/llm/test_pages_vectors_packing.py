@@ -67,6 +67,14 @@ def test_neighbours_against_all_products(spark, data_dir):
     assert np.mean(hits) >= 0.9
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<noscript><p>No script<body>"])
+def test_main_text_of_pages_that_leave_out_the_end_of_the_head(start):
+    # A page made up for the test.
+    page = f"<html><head><meta charset=utf-8><title>Name</title>{start}<article><h1>A</h1><p>One two three.</article></html>"
+    assert html_text.fitted_field().main_text(page) == "A\nOne two three."
+    assert [text for text, _ in html_text.Blocks("<head><title>Name</title> Plain text").found] == ["Plain text"]
+
+
 @pytest.mark.parametrize("close", [False, True])
 def test_neighbours_among_full_blocks_of_unequal_lengths(spark, scratch, close):
     rng = np.random.default_rng(5)
