@@ -2,7 +2,7 @@
 
 Each stage reads what the one before it wrote:
 
-* ``language`` drops documents whose language can't be told,
+* ``language`` drops documents whose language can't be told, or only those without letters if none has a label,
 * ``exact_copies`` leaves one of each group of equal texts,
 * ``near_copies`` leaves one of each group of near-duplicates,
 * ``source_mix`` repeats or thins out documents until the sources have their target sizes,
@@ -18,7 +18,8 @@ from plantstream.llm.common import read_table, written
 
 
 def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return language_id.keep_known_languages(docs, language_id.train(docs))
+    model = language_id.train(docs)
+    return language_id.keep_known_languages(docs, model) if model.languages else language_id.keep_texts(docs)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

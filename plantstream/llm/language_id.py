@@ -16,15 +16,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from .common import free_name, quoted, read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
-# The classifier is fitted on about this many labelled documents, drawn by a hash of their text.
-TRAINING_DOCUMENTS = 20_000
-# Entries of the model: the most frequent words and n-grams over all languages.
-MODEL_WORDS, MODEL_GRAMS = 200_000, 200_000
+# The classifier is fitted on about this many labelled texts of each language, drawn by a hash.
+TRAINING_DOCUMENTS = 5_000
+# Entries of the model: words and n-grams, of which each language has an equal share, but LEAST_EACH at least.
+MODEL_WORDS, MODEL_GRAMS, LEAST_EACH = 200_000, 200_000, 5_000
+# Hashes are compared with shares in steps of this size.
+FINE = 1 << 40
 GRAM_LENGTHS = (4, 3, 2, 1)
 # Words a prediction task remembers the scores of.
 REMEMBERED = 400_000
@@ -84,23 +87,41 @@ class LanguageModel:
 def _log_frequencies(counts: pd.DataFrame, languages: list[str]) -> tuple[dict[str, int], np.ndarray]:
     table = counts.pivot_table(index="item", columns="lang", values="n", aggfunc="sum", fill_value=0)
     table = table.reindex(columns=languages, fill_value=0)
-    seen = table.to_numpy(dtype=np.float64) + 0.5
-    return {w: i for i, w in enumerate(table.index)}, np.log(seen / seen.sum(axis=0)).astype(np.float32)
+    seen = table.to_numpy(dtype=np.float64)
+    totals = np.maximum(seen.sum(axis=0), 1)
+    # Unseen items weigh the same in all languages, however few texts one has.
+    return {w: i for i, w in enumerate(table.index)}, np.log(seen / totals + 0.5 / totals.max(initial=1)).astype(np.float32)
+
+
+def _drawn(item: Column, share: Column) -> Column:
+    return F.pmod(F.xxhash64(item), F.lit(FINE)) < share * FINE
+
+
+def _most_frequent(counts: DataFrame, each: int) -> pd.DataFrame:
+    """About ``each`` items of every language, those it has most often; a hash draws among the least frequent of them."""
+    before = Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    levels = (counts.groupBy("lang", "n").agg(F.count("*").alias("items"))
+              .withColumn("share", (each - F.coalesce(F.sum("items").over(before), F.lit(0))) / F.col("items"))
+              .where("share > 0").select("lang", "n", "share"))
+    return (counts.join(F.broadcast(levels), ["lang", "n"]).where(_drawn(F.col("item"), F.col("share")))
+            .select("lang", "item", "n").toPandas().sort_values(["item", "lang"]))
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
           documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit a model on rows whose text and language are not null.
 
-    Beyond ``documents`` rows, a share of them that is drawn by a hash of the
-    text is used; the model's size is bounded by ``MODEL_WORDS`` and
-    ``MODEL_GRAMS``, the items most frequent in the sample.
+    Every language with a labelled text that has letters is learned.  Beyond
+    ``documents`` different texts of a language, a share of them that is drawn
+    by a hash is used; repeated texts count once.  The model's size is bounded
+    by ``MODEL_WORDS`` and ``MODEL_GRAMS``, the items most frequent in each
+    language.
     """
     rows = docs.select(quoted(text_col).alias("text"), quoted(lang_col).alias("lang")).where(
         "text is not null and lang is not null")
-    share = min(1.0, documents / max(1, rows.count()))
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # The margin makes up for the error of the count, so that languages with fewer texts are used whole.
+    shares = rows.groupBy("lang").agg((1.2 * documents / F.approx_count_distinct(F.xxhash64("text"))).alias("share"))
+    rows = rows.join(F.broadcast(shares), "lang").where(_drawn(F.col("text"), F.col("share"))).select("text", "lang").distinct()
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -123,9 +144,11 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     total = lambda df: df.groupBy("lang", "item").agg(F.sum("n").alias("n"))
     words = total(rows.mapInPandas(count, kind)).persist()
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
-    top = lambda df, k: df.orderBy(F.desc("n"), "item", "lang").limit(k).toPandas()
-    known, parts = top(words, MODEL_WORDS), top(total(words.mapInPandas(split, kind)), MODEL_GRAMS)
+    each = lambda size: max(LEAST_EACH, size // max(1, len(languages)))
+    pieces = total(words.mapInPandas(split, kind)).persist()
+    known, parts = _most_frequent(words, each(MODEL_WORDS)), _most_frequent(pieces, each(MODEL_GRAMS))
     words.unpersist()
+    pieces.unpersist()
     return LanguageModel(languages, *_log_frequencies(known, languages), *_log_frequencies(parts, languages))
 
 
@@ -154,6 +177,11 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float
             .select(*[quoted(c) for c in docs.columns]))
 
 
+def keep_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a letter."""
+    return docs.where(quoted(text_col).rlike(r"\p{L}"))
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the third of the ids that training leaves out."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))

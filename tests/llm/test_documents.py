@@ -93,6 +93,24 @@ def test_texts_without_letters_have_no_language(docs):
     assert language_id.keep_known_languages(docs, language_id.train(docs.limit(0))).count() == 0
 
 
+def test_rare_languages_are_learned_from_a_sample(spark):
+    # Made-up texts: many in one language, three in another with its own letters, two in one with the same letters.
+    rows = [(f"the cat and dog number {i:b} sat".replace("0", "o").replace("1", "l"), "en") for i in range(3000)]
+    rows += [(f"кошка и собака {w}", "ru") for w in ("спит", "ест", "идёт")] + [(f"kissa ja koira {w}", "fi") for w in ("nukkuu", "syö")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.train(docs, documents=50)
+    assert model.languages == ["en", "fi", "ru"]
+    texts = ["собака идёт", "koira nukkuu", "the dog sat"]
+    assert [lang for lang, _ in model.predict(iter(texts))] == ["ru", "fi", "en"]
+
+
+def test_texts_stay_in_the_pipeline_when_none_has_a_label(spark, docs):
+    import corpus_pipeline
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in corpus_pipeline.language(spark, unlabelled, "").collect()}
+    assert kept == {*range(41), 44, 45, 46, None}
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.mix_sizes(docs).collect()
     total, longest = sum(r["size"] for r in rows), 30_000
