@@ -22,38 +22,38 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return base.equipment_readings(base.messages(spark, folder))
 
 
-def trimmed_baseline(spark: SparkSession, folder: str, k: float = 3.0, max_rounds: int = 100) -> DataFrame:
-    """Fleet mean and spread per sensor type after repeated k-sigma trimming."""
+def trimmed_baseline(spark: SparkSession, folder: str, k: float = 3.0) -> DataFrame:
+    """Fleet mean and spread per sensor type after k-sigma trimming, repeated until it removes nothing."""
     v = (_valid(spark, folder).where(F.abs("val") <= CUT)
          .select(F.col("sensor_lc").alias("sensor_type"), "val"))
     v = v.persist()
     n_start = {r[0]: r[1] for r in v.groupBy("sensor_type").count().collect()}
-    bounds = {s: (None, None) for s in n_start}
+    bounds = {s: None for s in n_start}  # sensor -> (mean, std, least, greatest) of the values still there
     state = {s: None for s in n_start}  # sensor -> (n, mean, std, rounds) of last round
-    done = set()
-    for rnd in range(1, max_rounds + 1):
-        active = [s for s in n_start if s not in done]
-        if not active:
-            break
+    active, rnd = list(n_start), 0
+    while active:
+        rnd += 1
         cond = None
         for s in active:
-            m, sd = bounds[s]
             c = F.col("sensor_type") == s
-            if m is not None:
-                c = c & (F.abs(F.col("val") - F.lit(m)) <= F.lit(k) * F.lit(sd))
+            if bounds[s]:
+                m, sd, least, greatest = bounds[s]
+                c = c & F.col("val").between(least, greatest) & (F.abs(F.col("val") - F.lit(m)) <= F.lit(k) * F.lit(sd))
             cond = c if cond is None else cond | c
         stats = (v.where(cond).groupBy("sensor_type")
-                 .agg(F.count("*").alias("n"), F.avg("val").alias("m"), F.stddev_pop("val").alias("s"))
+                 .agg(F.count("*").alias("n"), F.avg("val").alias("m"), F.stddev_pop("val").alias("s"),
+                      F.min("val").alias("least"), F.max("val").alias("greatest"))
                  .collect())
+        active = []
         for r in stats:
             s = r["sensor_type"]
             prev = state[s]
             if prev is not None and prev[0] == r["n"]:
-                done.add(s)  # the previous round removed nothing
-                continue
+                continue  # the previous round removed nothing
             state[s] = (r["n"], r["m"], r["s"], rnd)
             # The next round keeps |v - m| <= k s.
-            bounds[s] = (r["m"], r["s"])
+            bounds[s] = (r["m"], r["s"], r["least"], r["greatest"])
+            active.append(s)
     v.unpersist()
     rows = [(s, st[1], st[2], int(n_start[s]), int(st[0]), int(st[3])) for s, st in state.items() if st]
     schema = "sensor_type string, mean double, stddev double, n_start bigint, n_kept bigint, rounds int"
@@ -89,23 +89,27 @@ def kmeans_equipment_profiles(spark: SparkSession, folder: str, k: int = 4, seed
     model = KMeans(k=kk, seed=seed, maxIter=100, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = _assign(z, zc, centers)
-    for _ in range(100):
+    while True:
         new_centers = {r["cluster"]: [r[c] for c in zc] for r in
                        assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zc]).collect()}
         centers2 = [new_centers.get(i, centers[i]) for i in range(len(centers))]
         reassigned = _assign(z, zc, centers2).persist()
+        # A key moves only to a cluster that is nearer by more than rounding errors, so the steps come to an end.
+        old, new = F.col("distances")[F.col("_old")], F.col("distances")[F.col("cluster")]
         changed = reassigned.join(assigned.select("zone_id", "equip_id", F.col("cluster").alias("_old")),
-                                  on=["zone_id", "equip_id"]).where(F.col("cluster") != F.col("_old")).count()
-        assigned, centers = reassigned, centers2
+                                  on=["zone_id", "equip_id"]).where(old - new > 1e-12 * (1 + old)).count()
         if changed == 0:
+            reassigned.unpersist()
             break
+        assigned.unpersist()
+        assigned, centers = reassigned, centers2
     return assigned.select("zone_id", "equip_id", F.col("cluster").cast("int"), *SENSORS)
 
 
 def _assign(z: DataFrame, zc: list[str], centers: list[list[float]]) -> DataFrame:
     dists = [sum((F.col(c) - F.lit(ctr[j])) ** 2 for j, c in enumerate(zc)) for ctr in centers]
     best = F.array(*[F.struct(d.alias("d"), F.lit(i).alias("i")) for i, d in enumerate(dists)])
-    return z.withColumn("cluster", F.array_min(best)["i"])
+    return z.withColumn("cluster", F.array_min(best)["i"]).withColumn("distances", F.array(*dists))
 
 
 def learned_normal_ranges(spark: SparkSession, folder: str, train_days: int = 7, min_n: int = 20) -> DataFrame:
