@@ -14,16 +14,19 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .common import quoted, read_table, written
 
+if TYPE_CHECKING:
+    import tiktoken
+
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
 # Lengths are planned in steps of so many tokens; the pieces keep their true lengths.
@@ -44,17 +47,20 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     """An encoder for a byte-level BPE file of the ``tokenizers`` library.
 
     Such a file writes bytes that don't print as characters from U+0100 on.
-    Its ids are ranks, so they order the merges.  Special tokens in a text
-    are ordinary text.
+    Its ids are ranks, so they order the merges.  Encode with
+    ``allowed_special="all"`` to get the library's own ids for special tokens
+    that a text spells out.
     """
+    import tiktoken
+
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     printed = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printed]
     byte = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in content.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
     ranks = {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_col: str = "doc_id",
@@ -66,7 +72,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_c
         for part in parts:
             rows = []
             for doc_id, text in zip(part["doc_id"], part["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), np.uint32(END_OF_DOCUMENT))
+                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END_OF_DOCUMENT))
                 data = ids.astype("<u4").tobytes()
                 for start in range(0, len(ids), capacity):
                     length = min(capacity, len(ids) - start)

@@ -110,7 +110,6 @@ def test_packed_pieces_hold_every_token_once(spark):
     docs = spark.createDataFrame([*texts.items(), (2, texts[2]), (None, "no id")], "doc_id long, text string")
     rows = packing.pack(docs, path, capacity=256).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     for i, text in texts.items():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], dtype="<u4")
         pieces = sorted({(r.start, r.length, r.ids_crc32, r.doc_tokens) for r in rows if r.doc_id == i})
