@@ -10,6 +10,7 @@ labelling of the whole page.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -44,6 +45,10 @@ class Blocks(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, tuple[str, ...]]] = []
+        # Where each tag is open, innermost last, and how many open elements have each tag or name.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.around: Counter[str] = Counter()
+        self.blocks: list[str] = []
         self.text: list[str] = []
         self.linked = self.links = self.unread = 0
         self.found: list[tuple[str, list[str]]] = []
@@ -51,6 +56,10 @@ class Blocks(HTMLParser):
         self.close()
         self.end_block()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip marks such as ``<![if ...]>``: in a page they are comments up to the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
@@ -58,17 +67,14 @@ class Blocks(HTMLParser):
         self.text, self.linked = [], 0
 
     def describe(self, text: str) -> list[str]:
-        seen = {f"in {part}" for tag, names in self.open for part in (tag, *names)}
-        own = next((tag for tag, _ in reversed(self.open) if tag not in INLINE), "none")
-        size = len(text)
-        return ["always", *sorted(seen), f"own {own}", f"size {min(9, size.bit_length())}",
+        own, size = self.blocks[-1] if self.blocks else "none", len(text)
+        return ["always", *sorted(f"in {part}" for part in self.around), f"own {own}", f"size {min(9, size.bit_length())}",
                 f"links {min(3, 4 * self.linked // size)}", f"ends {text[-1] in '.!?:'}", f"copyright {'©' in text}"]
 
     def end_head(self, whatever_is_open: bool = False) -> None:
         """Close an open head, by default only if no element in it is still open."""
-        at = next((i for i, (tag, _) in enumerate(self.open) if tag == "head"), None)
-        if at is not None and (whatever_is_open or at == len(self.open) - 1):
-            self.drop(at)
+        if self.places["head"] and (whatever_is_open or self.places["head"][0] == len(self.open) - 1):
+            self.drop(self.places["head"][0])
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unread and tag not in IN_HEAD:
@@ -80,31 +86,39 @@ class Blocks(HTMLParser):
         if tag in EMPTY:
             return
         if tag in SELF_CLOSING:
-            at = next((i for i in range(len(self.open) - 1, -1, -1)
-                       if self.open[i][0] in SELF_CLOSING[tag] or self.open[i][0] in ("ul", "ol", "dl", "table")), None)
-            if at is not None and self.open[at][0] in SELF_CLOSING[tag]:
-                self.drop(at)
-        elif tag not in INLINE:  # a paragraph ends where a block begins
-            at = next((i for i, (t, _) in enumerate(self.open) if t == "p"), None)
-            if at is not None:
-                self.drop(at)
+            same = max((self.places[t][-1] for t in SELF_CLOSING[tag] if self.places[t]), default=-1)
+            if same > max((self.places[t][-1] for t in ("ul", "ol", "dl", "table") if self.places[t]), default=-1):
+                self.drop(same)
+        elif tag not in INLINE and self.places["p"]:  # a paragraph ends where a block begins
+            self.drop(self.places["p"][0])
         names = tuple(n for k, v in attrs if k in ("class", "id", "role") and v for n in NAMES.findall(v.lower()))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, tuple(f".{n}" for n in names)))
+        self.around.update((tag, *self.open[-1][1]))
+        if tag not in INLINE:
+            self.blocks.append(tag)
         self.unread += tag in UNREAD
         self.links += tag == "a"
 
     def drop(self, at: int) -> None:
-        for tag, _ in self.open[at:]:
+        """Close the element at this place and all that is open in it."""
+        while len(self.open) > at:
+            tag, names = self.open.pop()
+            self.places[tag].pop()
+            for part in (tag, *names):
+                self.around[part] -= 1
+                if not self.around[part]:
+                    del self.around[part]
+            if tag not in INLINE:
+                self.blocks.pop()
             self.unread -= tag in UNREAD
             self.links -= tag == "a"
-        del self.open[at:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is not None:
-            self.drop(at)
+        if self.places[tag]:
+            self.drop(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if self.unread and data.strip():

@@ -1,6 +1,7 @@
 """Url rules, main text, nearest neighbours, packing and the whole pipeline."""
 
 import os
+import time
 import zlib
 
 import duckdb
@@ -75,6 +76,21 @@ def test_main_text_of_pages_that_leave_out_the_end_of_the_head(start):
     assert [text for text, _ in html_text.Blocks("<head><title>Name</title> Plain text").found] == ["Plain text"]
 
 
+@pytest.mark.parametrize("mark", ["<![foo[ x ]]>", "<![0]>", "<![CDATA[ x ]]>", "<![", "<!-", "<!>", "<?x", "</", "<![if !IE]> <![endif]>"])
+def test_odd_marks_are_left_out(mark):
+    # Pages made up for the test.
+    page = f"<body><article><h1>A</h1>{mark}<p>One two three.</p></article>"
+    assert "A" in html_text.fitted_field().main_text(page)
+    html_text.Blocks(page + mark)
+
+
+def test_unclosed_tags_are_read_in_linear_time():
+    page = "<article>" + "".join(f"<b>word{i} <div><i>" for i in range(20_000)) + "<p>x</p><li>y" * 5_000
+    start = time.perf_counter()
+    assert len(html_text.Blocks(page).found) == 30_000
+    assert time.perf_counter() - start < 5
+
+
 @pytest.mark.parametrize("close", [False, True])
 def test_neighbours_among_full_blocks_of_unequal_lengths(spark, scratch, close):
     rng = np.random.default_rng(5)
