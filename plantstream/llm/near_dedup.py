@@ -17,18 +17,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from .common import keep_rows, quoted, read_table, text_identity, written
 from .graph import connected
 
-BANDS, ROWS = 32, 4
+# Sets that share 80 per cent meet in a band with a chance of over 0.9999.  Shorter bands would
+# also bring together unrelated sets, and the more of them the larger the corpus.
+BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
 # Spacing of the register scale, and its number of steps above zero.
 BASE, STEPS = 1.1, 254
 # Standard errors below the wanted similarity at which an estimate rules a pair out.
 SLACK = 5.0
-# Members of a band, by one order of all nodes, that its nodes are compared with in one turn.
-HUBS = 1
 # Turns end when one links fewer than one node in so many.
 YIELD = 100
 # Shingles are counted together in so many cells, to put them in order of rarity.
@@ -113,8 +114,8 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     while True:
         seeds = shingles[:, None] + _STEP * np.arange(1, points + 1, dtype=np.uint64)
         drawn = _mixed(seeds)
-        register = (drawn & np.uint64(REGISTERS - 1)).astype(np.int64)
-        gaps = -np.log(((drawn >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53)
+        register = ((drawn & np.uint64(0xFFFF)) * np.uint64(REGISTERS) >> np.uint64(16)).astype(np.int64)
+        gaps = -np.log(((drawn >> np.uint64(16)).astype(np.float64) + 0.5) * 2.0 ** -48)
         values = np.cumsum(gaps, axis=1)
         least = np.full(REGISTERS, np.inf)
         np.minimum.at(least, register.ravel(), values.ravel())
@@ -216,16 +217,18 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return written(pairs.join(side("b"), "b").join(side("a"), "a").where(similar("sa", "sb")).select("a", "b"), "near-links")
 
 
-def _hub_pairs(banded: DataFrame, count: int, turn: int) -> DataFrame:
-    """Pairs of every node with ``count`` members of its band; each turn picks others.
+def _hub_pairs(banded: DataFrame, turn: int) -> DataFrame:
+    """Pairs of every node with one member of its band, its hub; each turn picks another.
 
-    ``banded`` has the columns band, node and label; pairs of one label are left out.
+    The first hub of a band is the node that shares bands with the most others:
+    copies that were changed in different places are less like each other than
+    like their original.  ``banded`` has the columns band, node, reach and
+    label; pairs of one label are left out.
     """
-    rng = np.random.default_rng(turn)
-    orders = [int(x) for x in rng.integers(-(1 << 63), (1 << 63) - 1, count)]
-    hub = [F.min(F.col("node").bitwiseXOR(F.lit(o))).bitwiseXOR(F.lit(o)) for o in orders]
-    hubs = banded.groupBy("band").agg(F.array_distinct(F.array(*hub)).alias("hubs"))
-    asked = banded.join(hubs, "band").select("node", "label", F.explode("hubs").alias("hub")).distinct()
+    order = int(np.random.default_rng(turn).integers(-(1 << 63), (1 << 63) - 1))
+    other = F.min(F.col("node").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order))
+    hubs = banded.groupBy("band").agg((other if turn else F.max(F.struct("reach", "node"))["node"]).alias("hub"))
+    asked = banded.join(hubs, "band").select("node", "label", "hub").distinct()
     labels = banded.select(F.col("node").alias("hub"), F.col("label").alias("theirs")).distinct()
     return (asked.join(labels, "hub").where("label != theirs")
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
@@ -283,7 +286,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     ``component_id`` is the smallest id of the group, ``kept`` marks its row.
 
     Copies with equal sets count as one node.  The nodes of a band are compared
-    with a few of its members at a time, which soon joins even a large group of
+    with one of its members at a time, which soon joins even a large group of
     near copies.  Nodes of a band that are still in different groups are then
     compared if they share one of their rarest shingles, as similar sets must.
 
@@ -299,20 +302,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         .select("node", "one.doc_id", "one.text_key", "n_shingles", "bands", "registers"), "near-nodes")
 
     banded = nodes.select(F.explode("bands").alias("band"), "node")
-    full_bands = banded.groupBy("band").count().where("count > 1").select("band")
-    shared = written(banded.join(full_bands, "band", "left_semi"), "near-bands")
+    full_bands = banded.groupBy("band").count().where("count > 1")
+    reach = F.sum("count").over(Window.partitionBy("node"))
+    shared = written(banded.join(full_bands, "band").select("band", "node", reach.alias("reach")), "near-bands")
     full = _full_sets(rows, nodes, shared.select("node").distinct(), words)
 
     apart = shared.withColumn("label", F.col("node"))
     links, turn, rest = None, 0, False
     while True:
-        pairs = _rare_pairs(apart, full, percent) if rest else _hub_pairs(apart, HUBS, turn)
+        pairs = _rare_pairs(apart, full, percent) if rest else _hub_pairs(apart, turn)
         found = _confirmed(_likely(pairs, nodes, percent / 100), full, percent)
         links = found if links is None else links.union(found)
         groups = connected(links)
         if rest:
             break
-        labelled = shared.join(groups, "node", "left").select("band", "node", F.coalesce("group", "node").alias("label"))
+        labelled = shared.join(groups, "node", "left").select("band", "node", "reach", F.coalesce("group", "node").alias("label"))
         split = labelled.groupBy("band").agg((F.min("label") != F.max("label")).alias("split")).where("split").select("band")
         apart = written(labelled.join(split, "band", "left_semi"), "near-apart")
         turn, rest = turn + 1, found.count() * YIELD <= full.count()

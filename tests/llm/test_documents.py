@@ -60,6 +60,19 @@ def shingles(text, n):
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
+def test_similar_sets_meet_in_a_band_and_others_do_not():
+    import numpy as np
+    rng, met, strangers = np.random.default_rng(8), 0, 0
+    for n in range(1000):
+        both, own = (8, 1) if n % 4 == 0 else (160, 20)  # 80 per cent of the union is shared
+        shingles = rng.integers(0, 1 << 63, both + 2 * own, dtype=np.uint64)
+        a, b = (near_dedup.band_keys(near_dedup.sketch(s)) for s in (shingles[own:], shingles[:both + own]))
+        met += bool(set(a.tolist()) & set(b.tolist()))
+        strangers += bool(n and set(a.tolist()) & set(last.tolist()))
+        last = a
+    assert met >= 990 and strangers == 0
+
+
 def test_near_duplicates_match_all_pairs(docs):
     rows = {r.doc_id: shingles(r.text, 4) for r in docs.collect()}
     group = {i: i for i in rows}
