@@ -36,6 +36,12 @@ def hour_start(ts: Column) -> Column:
     return F.date_trunc("hour", ts)
 
 
+def window_start(ts: Column, minutes: int = 60) -> Column:
+    """Start of the window of so many minutes, counted from the epoch, that holds ``ts``."""
+    length = minutes * 60_000_000
+    return F.timestamp_micros(F.unix_micros(ts) - F.pmod(F.unix_micros(ts), F.lit(length)))
+
+
 def minute_start(ts: Column) -> Column:
     return F.date_trunc("minute", ts)
 

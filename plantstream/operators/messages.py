@@ -9,6 +9,8 @@ patched in.  Nothing here shuffles, so the whole chain runs in one stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,26 +113,48 @@ def labelled_value(df: DataFrame, text: str = "value", out: str = "out_value") -
     and ``timezone`` removed when the payload had a time, ``dangerLevel`` and
     ``faulty`` written where a rule produced them; every other field kept.
     Non-objects keep their text unchanged."""
-    fields = F.col("doc").try_cast("map<string,variant>")
-    danger = F.coalesce(F.col("label_error").cast("variant"), F.col("danger_level").cast("variant"))
-    faulty = F.col("faulty").cast("variant")
     drop_time = F.coalesce(F.col("has_utc"), F.lit(False))
-
-    def keep(k: Column, _v: Column) -> Column:
-        removed = (k == "time") | (drop_time & k.isin("utc_ingestion_time", "timezone"))
-        removed = removed | ((k == "dangerLevel") & danger.isNotNull()) | ((k == "faulty") & faulty.isNotNull())
-        return ~removed
-
-    patch = F.map_filter(
-        F.create_map(F.lit("time"), F.col("time").cast("variant"),
-                     F.lit("dangerLevel"), danger,
-                     F.lit("faulty"), faulty),
-        lambda _k, v: v.isNotNull(),
-    )
-    body = F.to_json(F.map_concat(F.map_filter(fields, keep), patch))
+    removed = lambda k: (k == "time") | (drop_time & k.isin("utc_ingestion_time", "timezone"))
+    body = _with_fields({"time": F.col("time").cast("variant"), **_labels()}, removed)
     return df.withColumn(out, F.when(F.col("is_object"), body).otherwise(F.col(text)))
 
 
+def _labels() -> dict[str, Column]:
+    """The label fields as JSON values; null where no rule gives one."""
+    danger = F.coalesce(F.col("label_error").cast("variant"), F.col("danger_level").cast("variant"))
+    return {"dangerLevel": danger, "faulty": F.col("faulty").cast("variant")}
+
+
+def _with_fields(new: dict[str, Column], removed: Callable[[Column], Column] = lambda k: F.lit(False)) -> Column:
+    """The object ``doc`` as JSON text with the ``new`` fields that aren't null, and without the ``removed`` ones."""
+    def kept(k: Column, _v: Column) -> Column:
+        replaced = removed(k)
+        for name, value in new.items():
+            replaced = replaced | ((k == name) & value.isNotNull())
+        return ~replaced
+
+    patch = F.map_filter(F.create_map(*[x for name, value in new.items() for x in (F.lit(name), value)]), lambda _k, v: v.isNotNull())
+    return F.to_json(F.map_concat(F.map_filter(F.col("doc").try_cast("map<string,variant>"), kept), patch))
+
+
+def relabelled_value(df: DataFrame, out: str = "value") -> DataFrame:
+    """Serialize each object ``doc`` with its labels, all other fields as they are.
+
+    Labels replace stored ones; where no rule gives a label, the stored one
+    stays.  Adds ``changed``: whether a label differs from the stored one as a
+    JSON value, so that 1 and 1.0 are the same.
+    """
+    def differs(name: str, value: Column) -> Column:
+        old = J.field(F.col("doc"), name)
+        numbers = J.as_double(old).eqNullSafe(J.as_double(value)) & J.is_number(old)
+        same = F.when(J.is_number(value), numbers).otherwise(J.as_string(old).eqNullSafe(J.as_string(value)))
+        return value.isNotNull() & ~F.coalesce(same, F.lit(False))
+
+    labels = _labels()
+    changed = differs("dangerLevel", labels["dangerLevel"]) | differs("faulty", labels["faulty"])
+    return df.withColumn(out, _with_fields(labels)).withColumn("changed", changed)
+
+
 def label_messages(df: DataFrame, rules: Rules = DEFAULT_RULES, heart_rate_rule: bool = True,
                    clock_col: str = "arrival_ts", zone: str = clock.PLANT_TIME_ZONE) -> DataFrame:
     """The whole row-level chain: parse, stamp time, validate, label, route."""

@@ -12,10 +12,10 @@ from ..functions import json_fields as J
 from ..functions.clock import local_date
 from ..functions.rules import equipment_faulty
 from ..functions.topics import UNKNOWN_CATEGORY_TOPIC, legal_topic
-from ..operators.messages import labelled_value
+from ..operators.messages import label_readings, labelled_value, relabelled_value, validate_readings
 from ..session import job_dir
-from ..sinks.archive import DEFAULT_CAP_BYTES, new_staging, publish_files, read_hourly_archive
-from ..sinks.archive import with_line_numbers, write_hourly_archive
+from ..sinks.archive import DEFAULT_CAP_BYTES, new_staging, publish_files, read_archive_files, read_hourly_archive
+from ..sinks.archive import with_line_numbers, write_files, write_hourly_archive
 from ..sources.archive import split_dir
 from . import base
 
@@ -50,6 +50,13 @@ def archive_equipment_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return read_hourly_archive(spark, root)
 
 
+def archive_read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a newly written archive as lines with their directory values."""
+    root = job_dir(spark, "archive")
+    write_archive(spark, base.messages(spark, folder), root)
+    return read_archive_files(spark, root).where(F.col("line") != "")
+
+
 def rebuild_archive_dates(spark: SparkSession, folder: str, dates: list[str] | None = None) -> DataFrame:
     """Backfill chosen Seoul dates of the archive from the stream records in batch."""
     root = job_dir(spark, "archive_rebuild")
@@ -172,6 +179,22 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return archive_records(base.archive_lines(spark, folder)).drop("category", "line", "dir")
 
 
+def relabel_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Label the archived messages anew with the current rules, into the same files under a new root.
+
+    Lines that aren't objects are kept as they are."""
+    p = parsed_archive(base.archive_lines(spark, folder))
+    read = {"category": J.as_text(J.field(F.col("doc"), "category")), "sensor_type": J.as_string(J.field(F.col("doc"), "sensorType")),
+            "val": J.as_double(J.field(F.col("doc"), "val"))}
+    fresh = relabelled_value(label_readings(validate_readings(J.computed_once(p, read)))).select(
+        "file_path", "line_no", "is_object", "line", "value", "changed")
+    root = job_dir(spark, "relabelled_archive")
+    fresh.write.parquet(f"{root}/rows")
+    fresh = spark.read.schema(fresh.schema).parquet(f"{root}/rows")
+    write_files(fresh.select("file_path", "line_no", F.coalesce("value", "line").alias("line")), f"{root}/archive")
+    return fresh.where("is_object").select("file_path", "line_no", "value", "changed")
+
+
 def archive_partition_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Files, lines, bytes, empty and broken lines per archive directory."""
     p = parsed_archive(base.archive_lines(spark, folder))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.clock import hour_start, local_date
-from ..operators.messages import category_is, label_messages, labelled_value, normalized_id
+from ..functions.clock import PLANT_TIME_ZONE, local_date, window_start
+from ..operators.messages import category_is, label_messages, normalized_id
 from ..session import configure, table_path
 from ..sources.archive import read_archive_lines
 from ..sources.mqtt import read_mqtt_messages, read_subscriptions
@@ -56,11 +56,11 @@ def equipment(df: DataFrame) -> DataFrame:
     return with_bucket(e)
 
 
-def with_bucket(e: DataFrame, clock: str = "arrival_ts") -> DataFrame:
+def with_bucket(e: DataFrame, clock: str = "arrival_ts", minutes: int = 60, zone: str = PLANT_TIME_ZONE) -> DataFrame:
     e = (e.withColumn("zone_key", normalized_id(F.col("zone_id")))
          .withColumn("equip_key", normalized_id(F.col("equip_id")))
-         .withColumn("window_start", hour_start(F.col(clock))))
-    path = F.concat(F.lit("date="), F.date_format(local_date(F.col("window_start")), "yyyy-MM-dd"),
+         .withColumn("window_start", window_start(F.col(clock), minutes)))
+    path = F.concat(F.lit("date="), F.date_format(local_date(F.col("window_start"), zone), "yyyy-MM-dd"),
                     F.lit("/zone_id="), F.col("zone_key"), F.lit("/equip_id="), F.col("equip_key"))
     return e.withColumn("bucket_path", path)
 
@@ -69,7 +69,3 @@ def equipment_readings(df: DataFrame) -> DataFrame:
     """Equipment rows with a fault label (valid value of a known sensor type)."""
     return (with_bucket(df.where(F.col("is_object") & category_is("EQUIPMENT") & F.col("faulty").isNotNull()))
             .withColumn("sensor_lc", F.lower("sensor_type")))
-
-
-def with_value(df: DataFrame) -> DataFrame:
-    return labelled_value(df)

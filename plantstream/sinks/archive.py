@@ -1,20 +1,27 @@
 """The hourly equipment archive writer.
 
 Tasks write one file per (directory, hour, part) and give it its final name,
-``<root>/EQUIPMENT/<bucket path>/equip-<yyyyMMddHH>-<batch>-<part>.json``, when it is complete.
+``<root>/EQUIPMENT/<bucket path>/equip-<yyyyMMddHHmm>-<part>.json``, when it is complete.
 Names depend only on the data, so rerunning on the same input replaces the
 same files (idempotent).  Ids are partition values, which Spark escapes, so
-a '/' or '=' inside an id never creates another directory level.
+a '/' or '=' inside an id never creates another directory level.  An id too
+long for a folder name is cut and closed by a hash; readers then take it from
+the archived messages, which hold it whole.
 """
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import uuid
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import json_fields as J
+from ..operators.messages import normalized_id
+
 DEFAULT_CAP_BYTES = 512 * 1024 * 1024
 
 
@@ -80,7 +87,19 @@ def _escape(value: str) -> str:
     return "".join(out)
 
 
-def _file_writer(root: str, batch_id: int):
+# Most file systems take names of up to 255 bytes; what follows the mark is a hash, and escaped names don't hold the mark.
+LONGEST_NAME, CUT_MARK = 200, "%~"
+
+
+def folder_name(value: str) -> str:
+    """``value`` as part of a folder's name."""
+    name = _escape(value)
+    if len(name.encode()) <= LONGEST_NAME:
+        return name
+    return name.encode()[:LONGEST_NAME - 50].decode(errors="ignore") + CUT_MARK + hashlib.sha256(value.encode()).hexdigest()[:32]
+
+
+def _file_writer(root: str):
     """Task-side writer: lines arrive sorted by (dir, hour, part, line_no); each
     file is written under a temporary name and moved to its final name when
     complete, so readers never see a partial file."""
@@ -103,11 +122,11 @@ def _file_writer(root: str, batch_id: int):
                 key = (date, zone, equip, hour, part)
                 if key != current:
                     close()
-                    folder = f"{base}/EQUIPMENT/date={date}/zone_id={_escape(zone)}/equip_id={_escape(equip)}"
+                    folder = f"{base}/EQUIPMENT/date={date}/zone_id={folder_name(zone)}/equip_id={folder_name(equip)}"
                     if folder not in made:
                         fs.create_dir(folder, recursive=True)
                         made.add(folder)
-                    name = f"equip-{hour}-{batch_id:06d}-{int(part):04d}.json"
+                    name = f"equip-{hour}-{int(part):04d}.json"
                     final = f"{folder}/{name}"
                     tmp = f"{folder}/.{name}.inprogress"
                     out = fs.open_output_stream(tmp)
@@ -120,54 +139,100 @@ def _file_writer(root: str, batch_id: int):
 
 
 def write_hourly_archive(spark: SparkSession, lines: DataFrame, root: str,
-                         cap_bytes: int = DEFAULT_CAP_BYTES, batch_id: int = 0) -> int:
+                         cap_bytes: int = DEFAULT_CAP_BYTES) -> int:
     """Write ``lines`` (date, zone_id, equip_id, window_start, line_no, line) as
     one file per directory and hour, rolling to a new part at ``cap_bytes``.
 
-    Files are named ``equip-<yyyyMMddHH>-<batch>-<part>.json``; a streaming
-    micro-batch passes its batch id, so a replayed batch rewrites its own
-    files.  Tasks write their files directly (in parallel) after the lines are
+    Tasks write their files directly (in parallel) after the lines are
     hash-partitioned by directory and hour; returns the number of files."""
     size = F.octet_length("line") + 1
     w = (Window.partitionBy("date", "zone_id", "equip_id", "window_start").orderBy("line_no")
          .rowsBetween(Window.unboundedPreceding, -1))
     d = (lines.withColumn("_before", F.coalesce(F.sum(size).over(w), F.lit(0)))
          .withColumn("part", F.floor(F.col("_before") / F.lit(cap_bytes)).cast("int"))
-         .withColumn("hour", F.date_format("window_start", "yyyyMMddHH")))
+         .withColumn("hour", F.date_format("window_start", "yyyyMMddHHmm")))
     keys = ["date", "zone_id", "equip_id", "hour", "part"]
     written = (d.repartition(*[F.col(c) for c in keys[:4]]).sortWithinPartitions(*keys, "line_no")
-               .select(*keys, "line").mapInArrow(_file_writer(full_address(spark, root), batch_id), "files long"))
+               .select(*keys, "line").mapInArrow(_file_writer(full_address(spark, root)), "files long"))
     return int(written.agg(F.sum("files")).first()[0] or 0)
 
 
-def _unescape(c):
+def write_files(lines: DataFrame, root: str) -> int:
+    """Write ``lines`` (file_path, line_no, line) as the files they name under ``root``; returns how many.
+
+    Each file is written by one task, line by line, and appears when it is complete."""
+    address = full_address(lines.sparkSession, root)
+
+    def write(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+        fs, base = pafs.FileSystem.from_uri(address)
+        texts = ((path, line) for b in batches for path, line in zip(b["file_path"].to_pylist(), b["line"].to_pylist()))
+        count = 0
+        for path, rows in itertools.groupby(texts, key=lambda x: x[0]):
+            folder, name = f"{base}/{path}".rsplit("/", 1)
+            fs.create_dir(folder, recursive=True)
+            with fs.open_output_stream(f"{folder}/.{name}.inprogress") as out:
+                for _, line in rows:
+                    out.write((line + "\n").encode("utf-8"))
+            fs.move(f"{folder}/.{name}.inprogress", f"{folder}/{name}")
+            count += 1
+        yield pa.RecordBatch.from_pydict({"files": [count]})
+
+    dealt = lines.select("file_path", "line_no", "line").repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    return int(dealt.select("file_path", "line").mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0)
+
+
+def _unescape(c: Column) -> Column:
     # Partition folder names escape special characters as %XX; '+' is literal.
     return F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
 
 
+def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the archive under ``root`` with its file, number and directory values as text.
+
+    Large files are read in several splits.  Lines are counted within each
+    split, and the counts of a file's earlier splits are added, so no file has
+    to fit in one task.
+
+    Columns: file_path (below ``root``), line_no, archive_date, zone_id, equip_id and line.
+    """
+    fs, jvm = _fs(spark, root)
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/EQUIPMENT")):
+        return spark.createDataFrame([], "file_path string, line_no int, archive_date string, zone_id string, equip_id string, line string")
+    text = (spark.read.schema("value string").option("recursiveFileLookup", "true").option("pathGlobFilter", "equip-*.json")
+            .option("lineSep", "\n").text(f"{root}/EQUIPMENT"))
+    text = text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+                       F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
+    ahead = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = text.groupBy("file", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    splits = splits.select("file", "block", (F.coalesce(F.sum("n").over(ahead), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    path = F.regexp_extract("file", r"(EQUIPMENT/date=[^/]*/zone_id=[^/]*/equip_id=[^/]*/[^/]*)$", 1)
+    lines = text.join(splits, ["file", "block"]).select(
+        _unescape(path).alias("file_path"), (F.col("at") + F.col("shift")).cast("int").alias("line_no"), "line")
+    doc = F.try_parse_json("line")
+
+    def value(name: str, key: str) -> Column:
+        # The path as Spark gives it escapes the names once more.
+        found = F.regexp_extract("file_path", f"/{name}=([^/]*)/", 1)
+        return F.when(F.instr(found, CUT_MARK) > 0, normalized_id(J.as_text(J.field(doc, key)))).otherwise(_unescape(found))
+
+    return lines.select("file_path", "line_no", F.regexp_extract("file_path", "/date=([^/]*)/", 1).alias("archive_date"),
+                        value("zone_id", "zoneId").alias("zone_id"), value("equip_id", "equipId").alias("equip_id"), "line")
+
+
 def read_hourly_archive(spark: SparkSession, root: str) -> DataFrame:
     """Read an archive written by :func:`write_hourly_archive` back into
     (bucket_path, window_start, line_no, line) rows."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "equip-*.json").load(f"{root}/EQUIPMENT")
-             .select("path", F.col("content").cast("string").alias("text")))
-    f = files.select(
-        F.regexp_extract("path", r"/EQUIPMENT/date=([^/]*)/", 1).alias("date"),
-        _unescape(F.regexp_extract("path", r"/zone_id=([^/]*)/", 1)).alias("zone_id"),
-        _unescape(F.regexp_extract("path", r"/equip_id=([^/]*)/", 1)).alias("equip_id"),
-        F.to_timestamp(F.regexp_extract("path", r"/equip-(\d{10})-[^/]*$", 1), "yyyyMMddHH").alias("window_start"),
-        F.regexp_extract("path", r"-(\d+-\d+)\.json$", 1).alias("part"),
-        F.split(F.regexp_replace("text", "\n$", ""), "\n", -1).alias("lines"))
-    f = f.withColumn("n", F.size("lines"))
-    w = (Window.partitionBy("date", "zone_id", "equip_id", "window_start").orderBy("part")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    f = f.withColumn("_offset", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    rows = f.select("date", "zone_id", "equip_id", "window_start", "_offset",
-                    F.posexplode("lines").alias("pos", "line"))
-    path = F.concat(F.lit("date="), F.col("date"), F.lit("/zone_id="), F.col("zone_id"),
-                    F.lit("/equip_id="), F.col("equip_id"))
-    return rows.select(path.alias("bucket_path"), "window_start",
-                       (F.col("_offset") + F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    rows = read_archive_files(spark, root)
+    parts = rows.groupBy("file_path").agg(F.count("*").alias("n"))
+    hour = F.regexp_replace("file_path", r"-\d+\.json$", "")
+    before = Window.partitionBy(hour).orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("file_path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ahead"))
+    path = F.concat(F.lit("date="), F.col("archive_date"), F.lit("/zone_id="), F.col("zone_id"), F.lit("/equip_id="), F.col("equip_id"))
+    start = F.to_timestamp(F.regexp_extract("file_path", r"/equip-(\d{12})-[^/]*$", 1), "yyyyMMddHHmm")
+    return rows.join(parts, "file_path").select(path.alias("bucket_path"), start.alias("window_start"),
+                                                (F.col("ahead") + F.col("line_no")).cast("int").alias("line_no"), "line")
 
 
 def new_staging(root: str) -> str:

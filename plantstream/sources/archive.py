@@ -19,28 +19,6 @@ def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_LINE_SCHEMA).parquet(path)
 
 
-def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
-    """Archive files under ``root`` as (file_path, line_no, line) rows.
-
-    Files are read whole-text per file so line numbers are exact; the path is
-    made relative to ``root``.  Partition directories are never inferred, so
-    ``zone_id=007`` stays text.
-    """
-    files = (spark.read.format("binaryFile")
-             .option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.json")
-             .load(root)
-             .select("path", F.col("content").cast("string").alias("text")))
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?/(EQUIPMENT/)", "$1")
-    lines = files.select(
-        rel.alias("file_path"),
-        F.posexplode(F.split(F.regexp_replace("text", "\n$", ""), "\n", -1)).alias("pos", "line"),
-    )
-    del prefix
-    return lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-
-
 def split_dir(lines: DataFrame) -> DataFrame:
     """Add dir, archive_date, zone_id and equip_id parsed from ``file_path`` as text."""
     d = F.regexp_replace(F.col("file_path"), "/[^/]*$", "")

@@ -1,5 +1,7 @@
 """Where archives are written, and merge tables after an interrupted batch."""
 
+import datetime as dt
+import json
 import os
 
 import pytest
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 
 from plantstream.plans import archive
 from plantstream.sinks import merge_table
-from plantstream.sinks.archive import full_address, read_hourly_archive
+from plantstream.sinks.archive import full_address, read_archive_files, read_hourly_archive
+from plantstream.sources.records import SHARD_RECORD_SCHEMA
 
 
 def test_addresses_name_their_file_system(spark):
@@ -52,3 +55,31 @@ def test_audit_previews_start_the_bundle(spark, data_dir):
     bundles = archive.bundle_windows(spark, folder).select(
         *keys, "record_count", F.substring(F.concat_ws("|", "bucket_path", "payload"), 1, 200).alias("preview"))
     assert audit.count() > 0 and audit.exceptAll(bundles).isEmpty() and bundles.exceptAll(audit).isEmpty()
+
+
+def test_files_read_in_splits_return_odd_ids_and_line_numbers(spark, scratch):
+    # Messages made up for the test, with ids that a folder can't be named by.
+    ids = ["007", "a/b=c|%d e", "é +~", "x" * 400, "x" * 399 + "y", "", None]
+    rows = [(f"{n:05d}", "s", "k", dt.datetime(2024, 3, 1, 0, n % 60, tzinfo=dt.timezone.utc),
+             bytearray(json.dumps({"category": "EQUIPMENT", "zoneId": "z", "equipId": ids[n % 7], "n": n}).encode())) for n in range(700)]
+    records = spark.createDataFrame(rows, SHARD_RECORD_SCHEMA)
+    archive.write_archive(spark, archive.base.labelled(records), scratch)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = read_archive_files(spark, scratch)
+        assert lines.rdd.getNumPartitions() > 1
+        found = {}
+        for r in lines.collect():
+            found.setdefault((r.archive_date, r.zone_id, r.equip_id), {})[r.line_no] = json.loads(r.line)["n"]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = {}
+    for number, _, _, arrival, _ in sorted(rows, key=lambda r: (r[3], r[0])):
+        want.setdefault(("2024-03-01", "z", ids[int(number) % 7] or "unknown"), []).append(int(number))
+    assert {key: [n for _, n in sorted(lines.items())] for key, lines in found.items()} == want
+    assert all(sorted(lines) == list(range(1, len(lines) + 1)) for lines in found.values())
+
+
+def test_an_empty_archive_has_no_lines(spark, scratch):
+    archive.write_archive(spark, archive.base.labelled(spark.createDataFrame([], SHARD_RECORD_SCHEMA)), scratch)
+    assert read_archive_files(spark, scratch).count() == read_hourly_archive(spark, scratch).count() == 0
