@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 ACCURACY = 10000
 
 
@@ -25,7 +27,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
     is exactly that rank, so ``q = 0.5`` gives the lower median.
     """
     v = F.col(value)
-    base = df.where(v.isNotNull()).select(*keys, v.alias("_v"))
+    base = stored(df.where(v.isNotNull()).select(*keys, v.alias("_v")), "order_statistics")
     names = list(quantiles)
     margin = 3.0 / accuracy
     probs = []

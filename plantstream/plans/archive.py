@@ -13,7 +13,8 @@ from ..functions.clock import local_date
 from ..functions.rules import equipment_faulty
 from ..functions.topics import UNKNOWN_CATEGORY_TOPIC, legal_topic
 from ..operators.messages import label_readings, labelled_value, relabelled_value, validate_readings
-from ..session import job_dir
+from ..operators.sequences import running_sum
+from ..session import job_dir, stored
 from ..sinks.archive import DEFAULT_CAP_BYTES, new_staging, publish_files, read_archive_files, read_hourly_archive
 from ..sinks.archive import with_line_numbers, write_files, write_hourly_archive
 from ..sources.archive import split_dir
@@ -246,53 +247,48 @@ def replay_archive_to_topics(spark: SparkSession, folder: str) -> DataFrame:
     return r.select("file_path", "line_no", legal_topic(raw).alias("topic"), F.col("line").alias("value"))
 
 
-def _greedy_roll(cap_bytes: int):
-    import numpy as np
-
-    def roll(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["file_path", "line_no"], kind="mergesort")
-        sizes = pdf["nbytes"].to_numpy(dtype="int64")
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        seq = np.empty(len(sizes), dtype="int32")
-        out_no = np.empty(len(sizes), dtype="int32")
-        start, k = 0, 1
-        while start < len(sizes):
-            # First line index whose preceding bytes in this file reach the cap.
-            end = int(np.searchsorted(before, before[start] + cap_bytes, side="left"))
-            end = max(end, start + 1)
-            end = min(end, len(sizes))
-            seq[start:end] = k
-            out_no[start:end] = np.arange(1, end - start + 1, dtype="int32")
-            start, k = end, k + 1
-        return pd.DataFrame({"dir": pdf["dir"].to_numpy(), "file_path": pdf["file_path"].to_numpy(),
-                             "line_no": pdf["line_no"].to_numpy(), "file_seq": seq, "out_line_no": out_no})
-    return roll
+def file_starts(lines: DataFrame, cap_bytes: int) -> DataFrame:
+    """Where files after the first begin in each ``dir``: the bytes and lines before them, as one array.
+
+    ``lines`` has the columns dir, nbytes, before (bytes) and number.  A file
+    goes on until it holds ``cap_bytes``, so it exceeds them by less than a
+    line, and the n-th boundary lies at most n lines' length behind n times
+    the cap.  Only lines in these short stretches can begin a file; those of a
+    directory are looked at one by one.
+    """
+    longest = lines.groupBy("dir").agg(F.max("nbytes").alias("longest"))
+    full = F.floor(F.col("before") / F.lit(cap_bytes))
+    near = lines.join(longest, "dir").where((full > 0) & (F.col("before") < full * (F.col("longest") + cap_bytes)))
+
+    def choose(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        start, found = 0, []
+        for before, number in sorted(zip(part["before"].tolist(), part["number"].tolist())):
+            if before >= start + cap_bytes:
+                start = before
+                found.append({"before": before, "number": number - 1})
+        return pd.DataFrame({"dir": [key[0]], "starts": [found]})
+
+    return near.select("dir", "before", "number").groupBy("dir").applyInPandas(choose, "dir string, starts array<struct<before:long,number:long>>")
 
 
 def roll_archive_files(spark: SparkSession, folder: str, cap_bytes: int = DEFAULT_CAP_BYTES) -> DataFrame:
     """Compact the archive into files per directory that roll over at ``cap_bytes``.
 
-    Only (dir, file, line number, size) tuples go through the per-directory
-    roll planner; line text joins back afterwards.  Broken lines are
-    quarantined, empty lines dropped, sources untouched."""
-    p = parsed_archive(base.archive_lines(spark, folder))
-    kept = p.where(F.col("is_object") & (F.col("line") != ""))
-    sizes = kept.select("dir", "file_path", "line_no", (F.octet_length("line") + 1).alias("nbytes"))
-    plan = sizes.groupBy("dir").applyInPandas(
-        _greedy_roll(cap_bytes),
-        "dir string, file_path string, line_no int, file_seq int, out_line_no int")
-    rolled = plan.join(kept.select("file_path", "line_no", "line"), on=["file_path", "line_no"])
+    Sizes and numbers of earlier lines are summed over stretches of each
+    directory side by side.  Broken lines are quarantined, empty lines
+    dropped, sources untouched."""
     root = job_dir(spark, "rolled_archive")
-    (p.where(~F.col("is_object") & (F.col("line") != "")).select("file_path", "line_no", "line")
-     .write.mode("overwrite").parquet(f"{root}/quarantine"))
-    staging = new_staging(root)
-    (rolled.repartition("dir", "file_seq").sortWithinPartitions("dir", "file_seq", "out_line_no")
-     .select(F.col("dir").alias("d"), "file_seq", "line").write.mode("overwrite")
-     .partitionBy("d", "file_seq").text(staging))
-
-    def name_of(levels):
-        kv = dict(x.split("=", 1) for x in levels)
-        from urllib.parse import unquote
-        return unquote(kv["d"]), f"equip-rolled-{kv['file_seq']}.json"
-    publish_files(spark, staging, f"{root}/archive", name_of)
+    p = parsed_archive(base.archive_lines(spark, folder)).where(F.col("line") != "")
+    p.where(~F.col("is_object")).select("file_path", "line_no", "line").write.parquet(f"{root}/quarantine")
+    sizes = p.where("is_object").select("dir", "file_path", "line_no", "line", (F.octet_length("line") + 1).cast("long").alias("nbytes"), F.lit(1).alias("one"))
+    order, stretch = ["file_path", "line_no"], F.struct("file_path", F.floor(F.col("line_no") / 65536).alias("part"))
+    sums = running_sum(sizes.drop("line"), ["dir"], order, "nbytes", stretch, "through")
+    sums = stored(running_sum(sums, ["dir"], order, "one", stretch, "number").withColumn("before", F.col("through") - F.col("nbytes")), "roll_sums")
+    rolled = sums.join(file_starts(sums, cap_bytes), "dir", "left").withColumn(
+        "passed", F.filter(F.coalesce("starts", F.array().cast("array<struct<before:long,number:long>>")), lambda s: s["before"] <= F.col("before")))
+    first = F.coalesce(F.get("passed", F.size("passed") - 1)["number"], F.lit(0))
+    rolled = rolled.select(*order, "dir", (F.size("passed") + 1).alias("file_seq"), (F.col("number") - first).cast("int").alias("out_line_no"))
+    rolled = stored(rolled.join(sizes.select(*order, "line"), order), "rolled_lines")
+    name = F.format_string("%s/equip-rolled-%06d.json", "dir", "file_seq")
+    write_files(rolled.select(name.alias("file_path"), F.col("out_line_no").alias("line_no"), "line"), f"{root}/archive")
     return rolled.select("dir", "file_seq", "out_line_no", "line")

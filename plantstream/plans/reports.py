@@ -13,6 +13,7 @@ from ..functions.clock import hour_start, local_date, minute_start
 from ..functions.rules import thresholds
 from ..operators.messages import category_is, known_category, normalized_id
 from ..operators.order_stats import exact_quantiles
+from ..session import stored
 from . import base
 
 
@@ -114,15 +115,18 @@ def worker_danger_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lag_ms() -> F.Column:
-    return F.try_subtract(F.unix_millis("arrival_ts"), F.col("utc_ms"))
+    """Arrival minus payload time; beyond the range of a long, its nearest end."""
+    utc = F.col("utc_ms")
+    end = F.when(utc < 0, F.lit((1 << 63) - 1)).otherwise(F.lit(-(1 << 63)))
+    return F.when(utc.isNotNull(), F.coalesce(F.try_subtract(F.unix_millis("arrival_ts"), utc), end))
 
 
 def equipment_clock_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per equipment, min, exact lower median and max of arrival minus payload time."""
-    e = (base.equipment(base.messages(spark, folder))
-         .where(F.col("utc_ms").isNotNull() & (F.col("utc_ms") != 0))
-         .select(F.col("zone_key").alias("zone_id"), F.col("equip_key").alias("equip_id"),
-                 _lag_ms().alias("lag_ms")))
+    e = stored(base.equipment(base.messages(spark, folder))
+               .where(F.col("utc_ms").isNotNull() & (F.col("utc_ms") != 0))
+               .select(F.col("zone_key").alias("zone_id"), F.col("equip_key").alias("equip_id"),
+                       _lag_ms().alias("lag_ms")), "equipment_clock_lag")
     agg = e.groupBy("zone_id", "equip_id").agg(
         F.count("*").alias("timed"), F.min("lag_ms").alias("min_lag_ms"),
         F.max("lag_ms").alias("max_lag_ms"), _count_if(F.col("lag_ms") < 0).alias("ahead"))

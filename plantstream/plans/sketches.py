@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.clock import local_date
+from ..operators.frequent import frequent_values
 from ..operators.messages import known_category
+from ..session import job_dir
 from . import base
 
 
 def approx_distinct_equipment(spark: SparkSession, folder: str, lg_k: int = 12) -> DataFrame:
     """Distinct equipment per zone and Seoul day from HLL sketches.
 
-    The per-day sketches are kept in ``sketch`` so days merge into weeks with
-    ``hll_union_agg`` without the raw rows."""
+    The sketches are stored under the shared folder, so that days merge into
+    weeks with ``hll_union_agg`` without the raw rows."""
     e = base.equipment(base.messages(spark, folder))
     daily = e.groupBy(F.col("zone_key").alias("zone_id"), local_date(F.col("arrival_ts")).alias("kst_date")).agg(
         F.count("*").alias("exact_rows"), F.hll_sketch_agg("equip_key", lg_k).alias("sketch"))
-    return daily.select("zone_id", "kst_date", "exact_rows",
+    out = f"{job_dir(spark, 'equipment_sketches')}/sketches"
+    daily.write.parquet(out)
+    return spark.read.schema(daily.schema).parquet(out).select("zone_id", "kst_date", "exact_rows",
                         F.hll_sketch_estimate("sketch").cast("double").alias("approx_equipment"))
 
 
@@ -33,15 +37,15 @@ def approx_reading_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
 
 
 def heavy_hitter_keys(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    """Producer keys carrying at least ``share`` of all records.
+    """Producer keys carrying at least ``share`` of all records, counted in bounded memory.
 
-    Counting is a partial aggregation (each task combines its keys before the
-    shuffle); only keys above the cut reach the result."""
+    Counts are too low by a twentieth of ``share`` of all records at most."""
     r = base.shard_records(spark, folder)
     total = r.count()
-    counts = r.groupBy("partition_key").agg(F.count("*").cast("double").alias("est_records"))
-    return counts.where(F.col("est_records") >= F.lit(share * total)).select(
-        "partition_key", "est_records", (F.col("est_records") / F.lit(float(total))).alias("est_share"))
+    counts = frequent_values(r, "partition_key", int(20 / share))
+    return counts.where(F.col("estimate") >= F.lit(0.95 * share * total)).select(
+        F.col("value").alias("partition_key"), F.col("estimate").cast("double").alias("est_records"),
+        (F.col("estimate") / F.lit(float(max(total, 1)))).alias("est_share"))
 
 
 def stratified_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     # Every wall-clock computation is written against UTC and converts to the
@@ -57,6 +57,13 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder, for steps that read it several times."""
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(folder: str, table: str) -> str:
     """Path of a parquet table stored as ``<folder>/<table>.parquet``."""
     return os.path.join(folder, f"{table}.parquet")
