@@ -108,14 +108,16 @@ def route_topic(df: DataFrame) -> DataFrame:
     return df.withColumn("raw_topic", raw).withColumn("topic", legal_topic(F.col("raw_topic")))
 
 
-def labelled_value(df: DataFrame, text: str = "value", out: str = "out_value") -> DataFrame:
+def labelled_value(df: DataFrame, text: str = "value", out: str = "out_value",
+                   replace: dict[str, Column] | None = None) -> DataFrame:
     """Serialize each object with its labels: ``time`` set, ``utc_ingestion_time``
     and ``timezone`` removed when the payload had a time, ``dangerLevel`` and
     ``faulty`` written where a rule produced them; every other field kept.
+    ``replace`` gives further fields new JSON values, where these aren't null.
     Non-objects keep their text unchanged."""
     drop_time = F.coalesce(F.col("has_utc"), F.lit(False))
     removed = lambda k: (k == "time") | (drop_time & k.isin("utc_ingestion_time", "timezone"))
-    body = _with_fields({"time": F.col("time").cast("variant"), **_labels()}, removed)
+    body = _with_fields({"time": F.col("time").cast("variant"), **_labels(), **(replace or {})}, removed)
     return df.withColumn(out, F.when(F.col("is_object"), body).otherwise(F.col(text)))
 
 

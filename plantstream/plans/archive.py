@@ -123,7 +123,7 @@ def export_topics_to_folders(spark: SparkSession, folder: str) -> DataFrame:
         kv = dict(x.split("=", 1) for x in levels)
         return f"out/{kv['topic']}", f"part-{__import__('uuid').uuid4().hex}.txt"
     publish_files(spark, staging, root, name_of)
-    return spark.read.parquet(f"{root}/rows").select("shard_id", "sequence_number", "topic", "value")
+    return spark.read.schema(m.schema).parquet(f"{root}/rows").select("shard_id", "sequence_number", "topic", "value")
 
 
 def labelled_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,11 +131,12 @@ def labelled_readings(spark: SparkSession, folder: str) -> DataFrame:
     non-objects go to an error table with their raw text."""
     from .rows import labelled_readings_frame
     root = job_dir(spark, "labelled_readings")
-    labelled_readings_frame(spark, folder).write.mode("overwrite").partitionBy("kst_date").parquet(f"{root}/readings")
+    frame = labelled_readings_frame(spark, folder)
+    frame.write.mode("overwrite").partitionBy("kst_date").parquet(f"{root}/readings")
     (base.messages(spark, folder).where(~F.col("is_object"))
      .select("shard_id", "sequence_number", "arrival_ts", F.col("value").alias("raw"))
      .write.mode("overwrite").parquet(f"{root}/errors"))
-    return spark.read.parquet(f"{root}/readings").select(
+    return spark.read.schema(frame.schema).parquet(f"{root}/readings").select(
         "shard_id", "sequence_number", "arrival_ts", "category", "sensor_type", "val", "zone_id",
         "equip_id", "event_ts", "time", "danger_level", "label_error", "faulty", "kst_date")
 

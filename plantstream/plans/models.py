@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import EQUIPMENT_NORMAL_RANGES
 from ..operators.order_stats import exact_quantiles
+from ..session import stored
 from . import base
 
 SENSORS = list(EQUIPMENT_NORMAL_RANGES)
@@ -84,8 +85,10 @@ def kmeans_equipment_profiles(spark: SparkSession, folder: str, k: int = 4, seed
         z = z.withColumn(f"z_{s}", (F.col(s) - F.lit(stats[f"m_{s}"])) / F.lit(sd if sd > 0 else 1.0))
     zc = [f"z_{s}" for s in SENSORS]
     vec = VectorAssembler(inputCols=zc, outputCol="features").transform(z)
-    n = vec.count()
-    kk = max(1, min(k, n))
+    # Equal profiles can't be told apart, so there are no more clusters than different ones.
+    kk = min(k, feats.select(*SENSORS).distinct().limit(k).count())
+    if kk < 2:
+        return feats.select("zone_id", "equip_id", F.lit(0).alias("cluster"), *SENSORS)
     model = KMeans(k=kk, seed=seed, maxIter=100, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = _assign(z, zc, centers)
@@ -118,7 +121,7 @@ def learned_normal_ranges(spark: SparkSession, folder: str, train_days: int = 7,
     r = _valid(spark, folder).select(
         F.col("zone_key").alias("zone_id"), F.col("equip_key").alias("equip_id"),
         F.col("sensor_lc").alias("sensor_type"), "arrival_ts", "val", "faulty")
-    t0_us = base.shard_records(spark, folder).agg(F.min(F.unix_micros("arrival_ts"))).first()[0]
+    t0_us = base.shard_records(spark, folder).agg(F.min(F.unix_micros("arrival_ts"))).first()[0] or 0
     cut = F.lit(t0_us + train_days * 86400 * 1_000_000).cast("long")
     train = r.where(F.unix_micros("arrival_ts") < cut)
     test = r.where(F.unix_micros("arrival_ts") >= cut)
@@ -169,12 +172,12 @@ def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
         others = [f"z_{o}" for o in SENSORS if o != s]
         train = VectorAssembler(inputCols=others, outputCol="features").transform(
             zp.where(F.col(f"z_{s}") != 0.0).withColumn("label", F.col(f"z_{s}")))
-        if train.limit(2).count() < 2:
-            continue
-        model = LinearRegression(regParam=0.01, maxIter=50).fit(train)
-        spread = model.summary.rootMeanSquaredError or 1.0
-        coef = [float(c) for c in model.coefficients]
-        pred = F.lit(float(model.intercept)) + sum(F.col(o) * F.lit(c) for o, c in zip(others, coef))
+        pred, spread = F.lit(0.0), 1.0  # too little to learn from: the sensor's own mean and spread
+        if train.limit(2).count() == 2:
+            model = LinearRegression(regParam=0.01, maxIter=50).fit(train)
+            spread = model.summary.rootMeanSquaredError or 1.0
+            coef = [float(c) for c in model.coefficients]
+            pred = F.lit(float(model.intercept)) + sum(F.col(o) * F.lit(c) for o, c in zip(others, coef))
         sd = st[f"s_{s}"] or 1.0
         sd = sd if sd > 0 else 1.0
         expected = pred * F.lit(sd) + F.lit(st[f"m_{s}"] or 0.0)
@@ -215,13 +218,13 @@ def reading_forecast(spark: SparkSession, folder: str, lags: int = 3) -> DataFra
     outs = []
     for s in SENSORS:
         train = h.where((F.col("sensor_type") == s) & F.col(f"lag{lags}").isNotNull())
-        if train.limit(lags + 2).count() < lags + 2:
-            continue
-        model = LinearRegression(featuresCol="features", labelCol="mean_val", regParam=0.01).fit(
-            VectorAssembler(inputCols=feats, outputCol="features").transform(train))
-        coef = [float(c) for c in model.coefficients]
-        pred = F.lit(float(model.intercept)) + sum(F.coalesce(F.col(f), F.col("last_mean")) * F.lit(c)
-                                                   for f, c in zip(feats, coef))
+        pred = F.col("last_mean")  # too little to learn from: the last hour goes on
+        if train.limit(lags + 2).count() == lags + 2:
+            model = LinearRegression(featuresCol="features", labelCol="mean_val", regParam=0.01).fit(
+                VectorAssembler(inputCols=feats, outputCol="features").transform(train))
+            coef = [float(c) for c in model.coefficients]
+            pred = F.lit(float(model.intercept)) + sum(F.coalesce(F.col(f), F.col("last_mean")) * F.lit(c)
+                                                       for f, c in zip(feats, coef))
         outs.append(nxt.where(F.col("sensor_type") == s).select(
             *keys, "forecast_hour", "last_mean", pred.alias("forecast")))
     out = outs[0]
@@ -237,6 +240,7 @@ def predict_next_hour_faults(spark: SparkSession, folder: str, history_hours: in
     A logistic regression is trained on the earlier half of the hours and
     scored on all; ``split`` tells which rows were held out."""
     from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
     from pyspark.ml.feature import VectorAssembler
     e = base.equipment(base.messages(spark, folder))
     keys = ["zone_id", "equip_id"]
@@ -250,17 +254,21 @@ def predict_next_hour_faults(spark: SparkSession, folder: str, history_hours: in
             h = h.withColumn(f"{c}_{i}", F.coalesce(F.lag(c, i - 1).over(w), F.lit(0)).cast("double"))
             feats.append(f"{c}_{i}")
     nxt_start = F.lead("window_start").over(w)
-    h = (h.withColumn("_next_start", nxt_start).withColumn("_next_faults", F.lead("faults").over(w))
-         .withColumn("label", F.when((F.unix_seconds("_next_start") - F.unix_seconds("window_start")) == 3600,
-                                     (F.col("_next_faults") > 0).cast("double")).otherwise(F.lit(0.0)))
-         .withColumn("hod", F.hour("window_start").cast("double")))
+    h = stored(h.withColumn("_next_start", nxt_start).withColumn("_next_faults", F.lead("faults").over(w)), "fault_history")
+    mid_us, last_us = h.agg(F.percentile_approx(F.unix_micros("window_start"), 0.5), F.max(F.unix_micros("window_start"))).first()
+    # What follows the newest hour of all is not known yet; an equipment that is silent before it reports no faults.
+    label = (F.when(F.unix_micros("window_start") == F.lit(last_us), F.lit(None).cast("double"))
+             .when((F.unix_seconds("_next_start") - F.unix_seconds("window_start")) == 3600, (F.col("_next_faults") > 0).cast("double"))
+             .otherwise(F.lit(0.0)))
+    h = h.withColumn("label", label).withColumn("hod", F.hour("window_start").cast("double"))
     feats.append("hod")
-    mid_us = h.agg(F.percentile_approx(F.unix_micros("window_start"), 0.5)).first()[0]
     h = h.withColumn("split", F.when(F.unix_micros("window_start") <= F.lit(mid_us), "train").otherwise("test"))
     data = VectorAssembler(inputCols=feats, outputCol="features").transform(h)
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(data.where(F.col("split") == "train"))
-    from pyspark.ml.functions import vector_to_array
-    out = model.transform(data)
-    return out.select(*keys, F.col("window_start").alias("hour_start"), "split",
-                      vector_to_array("probability")[1].alias("fault_probability"),
+    train = data.where((F.col("split") == "train") & F.col("label").isNotNull())
+    chance, out = F.lit(0.0), data  # nothing to learn from yet
+    if not train.isEmpty():
+        out = LogisticRegression(maxIter=50, regParam=0.01).fit(train).transform(data)
+        # With a single outcome in the training hours there is no second class.
+        chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    return out.select(*keys, F.col("window_start").alias("hour_start"), "split", chance.alias("fault_probability"),
                       F.col("label").cast("int").alias("faulty_next_hour"))
