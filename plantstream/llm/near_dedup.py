@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -34,6 +36,8 @@ SLACK = 5.0
 YIELD = 100
 # Shingles are counted together in so many cells, to put them in order of rarity.
 CELLS = 1 << 16
+# Leading shingles remembered before each one, to tell whether two sets have met before.
+EARLIER = 3
 # Text bytes hashed at once.
 CHUNK = 4_000_000
 
@@ -261,17 +265,21 @@ def _rare_pairs(apart: DataFrame, full: DataFrame, percent: int) -> DataFrame:
                 s = np.frombuffer(s, np.uint64)
                 order = np.lexsort((s, common[(s % np.uint64(CELLS)).astype(np.int64)]))
                 lead = len(s) - -(-len(s) * percent // 100) + 1
-                yield pd.DataFrame({"shingle": s[order[:lead]].view(np.int64), "node": node, "label": label,
-                                    "n": len(s), "left": len(s) - np.arange(lead)})
+                led = np.r_[np.full(EARLIER, node), s[order[:lead]].view(np.int64)]
+                yield pd.DataFrame({"shingle": led[EARLIER:], "node": node, "label": label, "n": len(s), "left": len(s) - np.arange(lead),
+                                    **{f"before{i}": led[i:i + lead] for i in range(EARLIER)}})
 
-    leads = written(sets.select("node", "label", "shingles").mapInPandas(first, "shingle long, node long, label long, n long, left long"), "near-leads")
+    leads = written(sets.select("node", "label", "shingles").mapInPandas(
+        first, "shingle long, node long, label long, n long, left long, " + ", ".join(f"before{i} long" for i in range(EARLIER))), "near-leads")
     side = lambda x: leads.select("shingle", F.col("node").alias(x), F.col("label").alias(f"l{x}"), F.col("n").alias(f"n{x}"),
-                                  F.col("left").alias(f"r{x}"))
+                                  F.col("left").alias(f"r{x}"), *[F.col(f"before{i}").alias(f"before{i}{x}") for i in range(EARLIER)])
     left, right = side("a"), side("b")
     # After the first shared shingle, as many must be left as the sets have to share.
     fits = F.least("ra", "rb") * (100 + percent) >= (F.col("na") + F.col("nb")) * percent
+    # A pair is found once for each shingle that both lead with.  Finds that visibly aren't its first one are left out.
+    again = reduce(or_, [F.col(f"before{i}a") == F.col(f"before{j}b") for i in range(EARLIER) for j in range(EARLIER)])
     return left.join(right, (left["shingle"] == right["shingle"]) & (F.col("a") < F.col("b")) & (F.col("la") != F.col("lb"))
-                     & fits).select("a", "b").distinct()
+                     & fits & ~again).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
