@@ -176,8 +176,15 @@ def archive_records(lines: DataFrame) -> DataFrame:
         J.as_text(J.field(doc, "category")).alias("category"), "line", "dir")
 
 
+def quarantine_broken_lines(lines: DataFrame, root: str) -> None:
+    """Store the non-empty archive lines that aren't objects, with their place, under ``root``."""
+    broken = parsed_archive(lines).where(~F.col("is_object") & (F.col("line") != ""))
+    broken.select("file_path", "line_no", "line").write.parquet(f"{root}/quarantine")
+
+
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive lines as typed rows; partition values stay text."""
+    """Archive lines as typed rows; partition values stay text and broken lines are set aside."""
+    quarantine_broken_lines(base.archive_lines(spark, folder), job_dir(spark, "read_archive"))
     return archive_records(base.archive_lines(spark, folder)).drop("category", "line", "dir")
 
 
@@ -242,7 +249,8 @@ def archive_date_skew(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_archive_to_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Archived messages routed to their topics again, lines unchanged."""
+    """Archived messages routed to their topics again, lines unchanged; broken lines are set aside."""
+    quarantine_broken_lines(base.archive_lines(spark, folder), job_dir(spark, "replay_archive"))
     r = archive_records(base.archive_lines(spark, folder))
     raw = F.coalesce(F.nullif(F.col("category"), F.lit("")), F.lit(UNKNOWN_CATEGORY_TOPIC))
     return r.select("file_path", "line_no", legal_topic(raw).alias("topic"), F.col("line").alias("value"))
@@ -279,8 +287,8 @@ def roll_archive_files(spark: SparkSession, folder: str, cap_bytes: int = DEFAUL
     directory side by side.  Broken lines are quarantined, empty lines
     dropped, sources untouched."""
     root = job_dir(spark, "rolled_archive")
+    quarantine_broken_lines(base.archive_lines(spark, folder), root)
     p = parsed_archive(base.archive_lines(spark, folder)).where(F.col("line") != "")
-    p.where(~F.col("is_object")).select("file_path", "line_no", "line").write.parquet(f"{root}/quarantine")
     sizes = p.where("is_object").select("dir", "file_path", "line_no", "line", (F.octet_length("line") + 1).cast("long").alias("nbytes"), F.lit(1).alias("one"))
     order, stretch = ["file_path", "line_no"], F.struct("file_path", F.floor(F.col("line_no") / 65536).alias("part"))
     sums = running_sum(sizes.drop("line"), ["dir"], order, "nbytes", stretch, "through")

@@ -83,3 +83,9 @@ def test_files_read_in_splits_return_odd_ids_and_line_numbers(spark, scratch):
 def test_an_empty_archive_has_no_lines(spark, scratch):
     archive.write_archive(spark, archive.base.labelled(spark.createDataFrame([], SHARD_RECORD_SCHEMA)), scratch)
     assert read_archive_files(spark, scratch).count() == read_hourly_archive(spark, scratch).count() == 0
+
+
+def test_only_broken_lines_are_set_aside(spark, scratch):
+    rows = [("d/equip-1.json", i + 1, line) for i, line in enumerate(['{"a":1}', "", "[1]", '{"cut":'])]
+    archive.quarantine_broken_lines(spark.createDataFrame(rows, "file_path string, line_no int, line string"), scratch)
+    assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == [3, 4]
