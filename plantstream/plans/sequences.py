@@ -121,14 +121,3 @@ def rolling_mean_readings(spark: SparkSession, folder: str, minutes: int = 15) -
     v = v.withColumn("n_15m", F.count("val").over(w)).withColumn("mean_15m", F.avg("val").over(w))
     return v.where(F.col("_v.own")).select(
         "shard_id", "sequence_number", *keys, "event_ts", "val", "n_15m", "mean_15m")
-
-
-def equipment_status(readings: DataFrame) -> DataFrame:
-    """Status per equipment from its (deduplicated) valid readings."""
-    last = F.max(F.struct(*ORDER, "faulty"))
-    return readings.groupBy(F.col("zone_key").alias("zone_id"), F.col("equip_key").alias("equip_id")).agg(
-        F.count("*").alias("readings"), F.count(F.when(F.col("faulty") == 1, 1)).alias("faults"),
-        F.max("event_ts").alias("last_event_ts"),
-        F.max(F.when(F.col("faulty") == 1, F.col("event_ts"))).alias("last_fault_ts"),
-        last.alias("_last")
-    ).withColumn("current_faulty", F.col("_last.faulty").cast("int")).drop("_last")

@@ -8,7 +8,7 @@ from pyspark.sql.types import (BinaryType, BooleanType, IntegerType, LongType, S
                                StructField, StructType, TimestampType)
 
 from ..functions.json_fields import decode_utf8
-from ..functions.topics import filter_to_regex, topic_matches
+from ..functions.topics import filter_to_regex
 
 MQTT_MESSAGE_SCHEMA = StructType([
     StructField("topic", StringType()),
@@ -34,14 +34,6 @@ def read_mqtt_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MQTT_MESSAGE_SCHEMA).parquet(path)
 
 
-def stream_mqtt_messages(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(MQTT_MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
 def read_subscriptions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SUBSCRIPTION_SCHEMA).parquet(path)
 
@@ -54,8 +46,3 @@ def subscribe(messages: DataFrame, topic_filter: str) -> DataFrame:
     """
     matched = messages.where(F.col("topic").rlike(filter_to_regex(topic_filter)))
     return matched.withColumn("value", decode_utf8(F.col("payload")))
-
-
-def subscribe_column(messages: DataFrame, topic_filter: str) -> DataFrame:
-    """Same as :func:`subscribe` with level-by-level matching (for checks)."""
-    return messages.where(topic_matches(F.col("topic"), F.lit(topic_filter)))

@@ -45,8 +45,3 @@ def stream_shard_records(spark: SparkSession, folder: str, file_glob: str = "*.p
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``value``: the record bytes decoded as UTF-8, nothing trimmed or parsed."""
     return records.withColumn("value", decode_utf8(F.col("data")))
-
-
-def envelope(records: DataFrame) -> DataFrame:
-    """The message envelope: shard, sequence number, arrival time and text."""
-    return decode_records(records).select("shard_id", "sequence_number", "arrival_ts", "value")
