@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.clock import hour_start
 from ..functions.rules import DEFAULT_RULES, ENVIRONMENT_LEVELS, EQUIPMENT_NORMAL_RANGES, Rules
 from ..operators.messages import category_is
+from ..session import stored
 from . import base
 
 RECORD = ["shard_id", "sequence_number"]
@@ -105,3 +106,21 @@ def sensor_drift(spark: SparkSession, folder: str, horizon_days: float = 90.0, m
     left = F.when(slope > 0, (bound(1) - level) / slope).when(slope < 0, (bound(0) - level) / slope)
     days_left = F.when((level <= bound(0)) | (level >= bound(1)), 0.0).when(left <= horizon_days, left)
     return fitted.select(*keys, "readings", "slope_per_day", "level", days_left.alias("days_to_fault"))
+
+
+def co_failing_equipment(spark: SparkSession, folder: str, slot_minutes: int = 10) -> DataFrame:
+    """Pairs of a zone's equipment, with how much oftener than by chance both fail in the same time slot.
+
+    Readings are first reduced to one row per equipment and slot.  Equipment
+    then meets within a slot of its zone, so a busy zone is spread over as many
+    tasks as it has slots, and pairs are counted before they are shuffled."""
+    m = base.objects(spark, folder).where(
+        category_is("EQUIPMENT") & F.col("faulty").isNotNull() & (F.length("zone_id") > 0) & (F.length("equip_id") > 0))
+    slot = F.floor(F.unix_micros("arrival_ts") / F.lit(slot_minutes * 60_000_000)).alias("slot")
+    active = stored(m.groupBy("zone_id", "equip_id", slot).agg(F.max("faulty").cast("long").alias("fails")), "equipment_slots")
+    side = lambda x: active.select("zone_id", "slot", F.col("equip_id").alias(f"equip_{x}"), F.col("fails").alias(x))
+    both = side("a").join(side("b"), ["zone_id", "slot"]).where("equip_a < equip_b")
+    counted = both.groupBy("zone_id", "equip_a", "equip_b").agg(
+        F.count("*").alias("common"), F.sum("a").alias("fails_a"), F.sum("b").alias("fails_b"), F.sum(F.col("a") * F.col("b")).alias("together"))
+    chance = F.col("fails_a") * F.col("fails_b")
+    return counted.withColumn("lift", F.when(chance > 0, F.col("together") * F.col("common") / chance))
