@@ -25,23 +25,27 @@ ARRIVAL_ORDER = ["arrival_ts", "shard_id", "sequence_number"]
 
 # ---------------------------------------------------------------- writing
 
+def archive_texts(messages: DataFrame) -> DataFrame:
+    """Labelled equipment messages as archive lines with their place and arrival."""
+    e = labelled_value(base.equipment(messages))
+    return e.select(local_date(F.col("window_start")).cast("string").alias("date"),
+                    F.col("zone_key").alias("zone_id"), F.col("equip_key").alias("equip_id"),
+                    "bucket_path", "window_start", *ARRIVAL_ORDER, F.col("out_value").alias("line"))
+
+
 def archive_lines_of(messages: DataFrame) -> DataFrame:
     """Labelled equipment messages as numbered archive lines."""
-    e = labelled_value(base.equipment(messages))
-    e = e.select(local_date(F.col("window_start")).cast("string").alias("date"),
-                 F.col("zone_key").alias("zone_id"), F.col("equip_key").alias("equip_id"),
-                 "bucket_path", "window_start", *ARRIVAL_ORDER, F.col("out_value").alias("line"))
-    return with_line_numbers(e, ARRIVAL_ORDER)
+    return with_line_numbers(archive_texts(messages), ARRIVAL_ORDER)
 
 
 def write_archive(spark: SparkSession, messages: DataFrame, root: str,
                   cap_bytes: int = DEFAULT_CAP_BYTES, dates: list[str] | None = None) -> None:
     """Write the archive of ``messages`` under ``root``; with ``dates`` only
     those Seoul dates are (re)written and other date folders are not touched."""
-    lines = archive_lines_of(messages)
+    lines = archive_texts(messages)
     if dates is not None:
         lines = lines.where(F.col("date").isin(*dates))
-    write_hourly_archive(spark, lines, root, cap_bytes=cap_bytes)
+    write_hourly_archive(spark, lines, root, ARRIVAL_ORDER, cap_bytes)
 
 
 def archive_equipment_hourly(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,6 +80,33 @@ def test_files_read_in_splits_return_odd_ids_and_line_numbers(spark, scratch):
     assert all(sorted(lines) == list(range(1, len(lines) + 1)) for lines in found.values())
 
 
+def _hours_of(equipment, hours):
+    """Messages made up for the test, one for each equipment and hour."""
+    return [(f"{e:03d}{h:02d}", "s", "k", dt.datetime(2024, 3, 1, h, tzinfo=dt.timezone.utc),
+             bytearray(json.dumps({"category": "EQUIPMENT", "zoneId": "z", "equipId": f"e{e}"}).encode()))
+            for e in range(equipment) for h in range(hours)]
+
+
+def test_tasks_read_many_small_files_each(spark, scratch):
+    records = spark.createDataFrame(_hours_of(20, 3), SHARD_RECORD_SCHEMA)
+    archive.write_archive(spark, archive.base.labelled(records), scratch)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        for lines in read_archive_files(spark, scratch), read_hourly_archive(spark, scratch):
+            assert lines.count() == 60
+            assert lines.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_lines_are_numbered_on_through_the_files_of_an_hour(spark, scratch):
+    records = spark.createDataFrame(_hours_of(2, 1) * 5, SHARD_RECORD_SCHEMA)
+    archive.write_archive(spark, archive.base.labelled(records), scratch, cap_bytes=200)
+    assert read_archive_files(spark, scratch).select("file_path").distinct().count() > 2
+    found = sorted((r.bucket_path[-2:], r.line_no) for r in read_hourly_archive(spark, scratch).collect())
+    assert found == [(e, n) for e in ("e0", "e1") for n in range(1, 6)]
+
+
 def test_an_empty_archive_has_no_lines(spark, scratch):
     archive.write_archive(spark, archive.base.labelled(spark.createDataFrame([], SHARD_RECORD_SCHEMA)), scratch)
     assert read_archive_files(spark, scratch).count() == read_hourly_archive(spark, scratch).count() == 0
