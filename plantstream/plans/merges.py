@@ -7,6 +7,8 @@ leaves the table unchanged, and the final table equals one pass over all input.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from . import base
 from .sequences import ORDER
 
 IDS = ["shard_id", "sequence_number"]
+COLUMNS = ["zone_key", "equip_key", *ORDER, "faulty", "label_error"]
 ID_SCHEMA = "shard_id string, sequence_number string"
 
 STATUS_SCHEMA = (
@@ -35,6 +38,20 @@ def batch_dates(df: DataFrame) -> list:
     return [r[0] for r in df.select(local_date(F.col("arrival_ts")).alias("d")).distinct().orderBy("d").collect()]
 
 
+def day_batches(spark: SparkSession, messages: DataFrame, dates: list | None) -> Iterator[tuple]:
+    """Each Seoul arrival date in order, or each of ``dates``, with its messages.
+
+    They are stored by date first, so that a merge reads its own day and nothing is parsed again."""
+    days = messages.select(*COLUMNS, local_date(F.col("arrival_ts")).alias("day"))
+    if dates is not None:
+        days = days.where(F.col("day").isin(*dates))
+    path = job_dir(spark, "day_batches")
+    days.write.partitionBy("day").parquet(path)
+    days = spark.read.schema(days.schema).parquet(path)
+    for d in batch_dates(days) if dates is None else dates:
+        yield d, days.where(F.col("day") == F.lit(d)).drop("day")
+
+
 def _status_merge(batch_date):
     def merge(table: DataFrame, fresh: DataFrame) -> DataFrame:
         n = fresh.groupBy(F.col("zone_key").alias("zone_id"), F.col("equip_key").alias("equip_id")).agg(
@@ -59,8 +76,7 @@ def _status_merge(batch_date):
 
 def merge_equipment_status(spark: SparkSession, root: str, readings: DataFrame, dates: list | None = None) -> DataFrame:
     """Merge ``readings`` (valid equipment readings) day by day into the status table at ``root``."""
-    for d in dates if dates is not None else batch_dates(readings):
-        batch = readings.where(local_date(F.col("arrival_ts")) == F.lit(d))
+    for d, batch in day_batches(spark, readings, dates):
         merge_batch(spark, root, batch, IDS, STATUS_SCHEMA, ID_SCHEMA, _status_merge(d))
     return read_table(spark, root, STATUS_SCHEMA).drop("_last")
 

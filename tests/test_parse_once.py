@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from plantstream.plans import archive, reports, rows
+from plantstream.plans import archive, merges, models, reports, rows
 from plantstream.functions.topics import filter_to_regex, legal_topic
 from plantstream.streaming import jobs
 
@@ -41,3 +42,10 @@ def test_payload_times_beyond_the_clock_are_reported(spark, scratch):
                           "sequence_number string, shard_id string, partition_key string, arrival_ts timestamp, data binary"
                           ).write.parquet(f"{scratch}/shard_records.parquet")
     assert [r["kind"] for r in reports.timestamp_anomalies(spark, scratch).collect()] == ["out_of_range"]
+
+
+def test_days_and_scores_are_read_from_stored_readings(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    messages = archive.base.equipment(archive.base.messages(spark, folder))
+    batches = [batch for _, batch in merges.day_batches(spark, messages, merges.batch_dates(messages)[:2])]
+    assert [parses(batch) for batch in batches] == [0, 0]
