@@ -110,8 +110,7 @@ def _hourly_merge(batch_date):
 
 
 def merge_hourly_faults(spark: SparkSession, root: str, equipment: DataFrame, dates: list | None = None) -> DataFrame:
-    for d in dates if dates is not None else batch_dates(equipment):
-        batch = equipment.where(local_date(F.col("arrival_ts")) == F.lit(d))
+    for d, batch in day_batches(spark, equipment, dates):
         merge_batch(spark, root, batch, IDS, HOURLY_SCHEMA, ID_SCHEMA, _hourly_merge(d))
     return read_table(spark, root, HOURLY_SCHEMA)
 
