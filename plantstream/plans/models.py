@@ -154,7 +154,8 @@ def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     that model's residual spread.  No labels are used."""
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
-    r = _valid(spark, folder).where(F.abs("val") <= CUT)
+    r = stored(_valid(spark, folder).where(F.abs("val") <= CUT)
+               .select("shard_id", "sequence_number", "zone_key", "equip_key", "sensor_lc", "event_ts", "val"), "anomaly_readings")
     prof = _hourly_profile(r).persist()
     st = prof.agg(*[F.avg(s).alias(f"m_{s}") for s in SENSORS], *[F.stddev_pop(s).alias(f"s_{s}") for s in SENSORS]).first()
 
@@ -167,7 +168,7 @@ def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
                         F.col("equip_key").alias("equip_id"), F.col("sensor_lc").alias("sensor_type"),
                         "event_ts", "val", F.date_trunc("hour", "event_ts").alias("hour_start"))
     joined = readings.join(zp, on=["zone_id", "equip_id", "hour_start"])
-    scored = []
+    scored = F.lit(None)
     for s in SENSORS:
         others = [f"z_{o}" for o in SENSORS if o != s]
         train = VectorAssembler(inputCols=others, outputCol="features").transform(
@@ -181,15 +182,11 @@ def anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
         sd = st[f"s_{s}"] or 1.0
         sd = sd if sd > 0 else 1.0
         expected = pred * F.lit(sd) + F.lit(st[f"m_{s}"] or 0.0)
-        part = joined.where(F.col("sensor_type") == s).select(
-            "shard_id", "sequence_number", "zone_id", "equip_id", "sensor_type", "event_ts", "val",
-            expected.alias("expected"),
-            (F.abs(z(F.col("val"), s) - pred) / F.lit(spread if spread > 0 else 1.0)).alias("score"))
-        scored.append(part)
-    out = scored[0]
-    for p in scored[1:]:
-        out = out.unionByName(p)
-    return out
+        score = F.abs(z(F.col("val"), s) - pred) / F.lit(spread if spread > 0 else 1.0)
+        scored = F.when(F.col("sensor_type") == s, F.struct(expected.alias("expected"), score.alias("score"))).otherwise(scored)
+    return joined.where(F.col("sensor_type").isin(SENSORS)).select(
+        "shard_id", "sequence_number", "zone_id", "equip_id", "sensor_type", "event_ts", "val",
+        scored["expected"].alias("expected"), scored["score"].alias("score"))
 
 
 def reading_forecast(spark: SparkSession, folder: str, lags: int = 3) -> DataFrame:

@@ -49,3 +49,4 @@ def test_days_and_scores_are_read_from_stored_readings(spark, data_dir):
     messages = archive.base.equipment(archive.base.messages(spark, folder))
     batches = [batch for _, batch in merges.day_batches(spark, messages, merges.batch_dates(messages)[:2])]
     assert [parses(batch) for batch in batches] == [0, 0]
+    assert parses(models.anomaly_scores(spark, folder)) == 0
