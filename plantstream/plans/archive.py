@@ -120,14 +120,15 @@ def export_topics_to_folders(spark: SparkSession, folder: str) -> DataFrame:
         "shard_id", "sequence_number", "topic", F.col("out_value").alias("value"))
     root = job_dir(spark, "topics")
     m.write.mode("overwrite").partitionBy("topic").parquet(f"{root}/rows")
+    written = spark.read.schema(m.schema).parquet(f"{root}/rows").select(*m.columns)
     staging = new_staging(root)
-    m.select("topic", "value").write.mode("overwrite").partitionBy("topic").text(staging)
+    written.select("topic", "value").write.mode("overwrite").partitionBy("topic").text(staging)
 
     def name_of(levels):
         kv = dict(x.split("=", 1) for x in levels)
         return f"out/{kv['topic']}", f"part-{__import__('uuid').uuid4().hex}.txt"
     publish_files(spark, staging, root, name_of)
-    return spark.read.schema(m.schema).parquet(f"{root}/rows").select("shard_id", "sequence_number", "topic", "value")
+    return written
 
 
 def labelled_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,3 +50,10 @@ def test_days_and_scores_are_read_from_stored_readings(spark, data_dir):
     batches = [batch for _, batch in merges.day_batches(spark, messages, merges.batch_dates(messages)[:2])]
     assert [parses(batch) for batch in batches] == [0, 0]
     assert parses(models.anomaly_scores(spark, folder)) == 0
+
+
+def test_exported_texts_are_taken_from_the_written_rows(spark, data_dir, monkeypatch):
+    text, found = DataFrameWriter.text, []
+    monkeypatch.setattr(DataFrameWriter, "text", lambda self, *a, **k: (found.append(parses(self._df)), text(self, *a, **k))[1])
+    archive.export_topics_to_folders(spark, f"{data_dir}/sf0.001")
+    assert found == [0]
