@@ -58,5 +58,6 @@ def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str,
     wb = (Window.partitionBy(*_cols(keys)).orderBy(F.col(b))
           .rowsBetween(Window.unboundedPreceding, -1))
     totals = totals.select(*keys, b, F.coalesce(F.sum("_total").over(wb), F.lit(0)).alias("_offset"))
-    d = d.join(totals, on=[*keys, b], how="left")
+    # Both sides already lie together; there can be too many buckets to send to every task.
+    d = d.join(totals.hint("merge"), on=[*keys, b], how="left")
     return d.withColumn(out, F.col("_local") + F.col("_offset")).drop(b, "_local", "_offset")

@@ -302,7 +302,8 @@ def roll_archive_files(spark: SparkSession, folder: str, cap_bytes: int = DEFAUL
         "passed", F.filter(F.coalesce("starts", F.array().cast("array<struct<before:long,number:long>>")), lambda s: s["before"] <= F.col("before")))
     first = F.coalesce(F.get("passed", F.size("passed") - 1)["number"], F.lit(0))
     rolled = rolled.select(*order, "dir", (F.size("passed") + 1).alias("file_seq"), (F.col("number") - first).cast("int").alias("out_line_no"))
-    rolled = stored(rolled.join(sizes.select(*order, "line"), order), "rolled_lines")
+    # Stored numbers take so little space that Spark would send all of them to every task by way of the driver.
+    rolled = stored(rolled.hint("merge").join(sizes.select(*order, "line"), order), "rolled_lines")
     name = F.format_string("%s/equip-rolled-%06d.json", "dir", "file_seq")
     write_files(rolled.select(name.alias("file_path"), F.col("out_line_no").alias("line_no"), "line"), f"{root}/archive")
     return rolled.select("dir", "file_seq", "out_line_no", "line")

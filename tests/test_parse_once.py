@@ -57,3 +57,16 @@ def test_exported_texts_are_taken_from_the_written_rows(spark, data_dir, monkeyp
     monkeypatch.setattr(DataFrameWriter, "text", lambda self, *a, **k: (found.append(parses(self._df)), text(self, *a, **k))[1])
     archive.export_topics_to_folders(spark, f"{data_dir}/sf0.001")
     assert found == [0]
+
+
+def test_rolled_lines_are_not_sent_to_every_task(spark, data_dir, monkeypatch):
+    stored, plans = archive.stored, {}
+
+    def seen(df, job):
+        plans[job] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, job)
+
+    monkeypatch.setattr(archive, "stored", seen)
+    archive.roll_archive_files(spark, f"{data_dir}/sf0.001")
+    assert "SortMergeJoin [file_path" in plans["rolled_lines"]
+    assert "BroadcastHashJoin [dir" not in plans["roll_sums"]
