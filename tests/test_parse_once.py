@@ -20,6 +20,12 @@ def test_filtered_jobs_parse_as_often_as_the_plain_parse(spark, data_dir, job):
     assert parses(job(spark, folder)) == parses(rows.parse_sensor_messages(spark, folder))
 
 
+def test_parsed_fields_are_computed_outside_the_generator(spark, data_dir):
+    plan = rows.parse_sensor_messages(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString().lower()
+    generators = [line for line in plan.splitlines() if "generate inline" in line]
+    assert generators and not any("variant" in line or "parsejson" in line for line in generators)
+
+
 def test_stream_reads_a_table_of_several_files(spark, data_dir, scratch):
     (spark.read.parquet(f"{data_dir}/sf0.001/shard_records.parquet").repartition(3)
      .write.parquet(f"{scratch}/shard_records.parquet"))
