@@ -104,7 +104,7 @@ def _most_frequent(counts: DataFrame, each: int) -> pd.DataFrame:
               .withColumn("share", (each - F.coalesce(F.sum("items").over(before), F.lit(0))) / F.col("items"))
               .where("share > 0").select("lang", "n", "share"))
     return (counts.join(F.broadcast(levels), ["lang", "n"]).where(_drawn(F.col("item"), F.col("share")))
-            .select("lang", "item", "n").toPandas().sort_values(["item", "lang"]))
+            .select("lang", "item", "n").toArrow().to_pandas())
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -146,10 +146,12 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
     each = lambda size: max(LEAST_EACH, size // max(1, len(languages)))
     pieces = total(words.mapInPandas(split, kind)).persist()
-    known, parts = _most_frequent(words, each(MODEL_WORDS)), _most_frequent(pieces, each(MODEL_GRAMS))
+    # One table after the other, so that the driver never holds both as rows.
+    known = _log_frequencies(_most_frequent(words, each(MODEL_WORDS)), languages)
+    parts = _log_frequencies(_most_frequent(pieces, each(MODEL_GRAMS)), languages)
     words.unpersist()
     pieces.unpersist()
-    return LanguageModel(languages, *_log_frequencies(known, languages), *_log_frequencies(parts, languages))
+    return LanguageModel(languages, *known, *parts)
 
 
 def predicted(model: LanguageModel, text: Column) -> Column:

@@ -106,6 +106,14 @@ def test_texts_without_letters_have_no_language(docs):
     assert language_id.keep_known_languages(docs, language_id.train(docs.limit(0))).count() == 0
 
 
+def test_model_tables_reach_the_driver_in_columns(docs, monkeypatch):
+    def by_rows(self):
+        raise AssertionError("rows as Python objects take several times the memory")
+
+    monkeypatch.setattr(type(docs), "toPandas", by_rows)
+    assert language_id.train(docs).words
+
+
 def test_rare_languages_are_learned_from_a_sample(spark):
     # Made-up texts: many in one language, three in another with its own letters, two in one with the same letters.
     rows = [(f"the cat and dog number {i:b} sat".replace("0", "o").replace("1", "l"), "en") for i in range(3000)]
