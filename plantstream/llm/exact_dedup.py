@@ -130,10 +130,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     named = (digests.withColumn("print", first).join(suspects, "print", "left_semi")
              .select("doc_id", "text_key", "sha", "n_chars"))
     # The bytes decide: equal digests are grouped by the text itself, counted before the shuffle.
-    texts = (rows.join(named.select("doc_id", "text_key").distinct().withColumnsRenamed(
+    texts = (rows.select("doc_id", "text_key", "bare", F.char_length("text").alias("n_chars")).join(named.select("doc_id", "text_key").distinct().withColumnsRenamed(
         {"doc_id": "s_id", "text_key": "s_key"}),
         F.col("doc_id").eqNullSafe(F.col("s_id")) & (F.col("text_key") == F.col("s_key")), "left_semi")
-        .withColumn("sha", F.sha2("bare", 256)).withColumn("n_chars", F.char_length("text"))
+        .withColumn("sha", F.sha2("bare", 256))
         .groupBy("sha", "bare", "n_chars").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")))
     best = F.min(F.struct((-F.col("n_chars")).alias("size"), F.col("id").isNull().alias("last"), "id"))
     differ = F.min("bare") != F.max("bare")
@@ -150,7 +150,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept."""
-    kept = exact_duplicates(docs, id_col, text_col).where("kept")
+    # Written first, so that the texts moved to find copies leave the disk before those moved to keep rows take it.
+    kept = written(exact_duplicates(docs, id_col, text_col).where("kept").select("doc_id", "text_key"), "exact-kept")
     return keep_rows(docs, kept, id_col, text_col)
 
 
