@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,14 @@ def test_only_broken_lines_are_set_aside(spark, scratch):
     rows = [("d/equip-1.json", i + 1, line) for i, line in enumerate(['{"a":1}', "", "[1]", '{"cut":'])]
     archive.quarantine_broken_lines(spark.createDataFrame(rows, "file_path string, line_no int, line string"), scratch)
     assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == [3, 4]
+
+
+def test_a_written_step_leaves_no_shuffle_files(spark):
+    from plantstream.session import stored
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+    before = shuffled()
+    rows = stored(spark.range(1000).repartition(3, "id"), "shuffled_step")
+    time.sleep(1)
+    assert not shuffled() - before
+    assert rows.count() == 1000
