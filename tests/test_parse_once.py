@@ -76,3 +76,16 @@ def test_rolled_lines_are_not_sent_to_every_task(spark, data_dir, monkeypatch):
     archive.roll_archive_files(spark, f"{data_dir}/sf0.001")
     assert "SortMergeJoin [file_path" in plans["rolled_lines"]
     assert "BroadcastHashJoin [dir" not in plans["roll_sums"]
+
+
+@pytest.mark.parametrize("job", [jobs.event_time_windows])
+def test_streams_split_by_their_clocks_parse_before_the_split(spark, data_dir, monkeypatch, job):
+    split, plans = jobs.by_event_time, []
+
+    def seen(readings, *args):
+        plans.append(readings._jdf.queryExecution().analyzed().toString().lower())
+        return split(readings, *args)
+
+    monkeypatch.setattr(jobs, "by_event_time", seen)
+    assert job(spark, f"{data_dir}/sf0.001").count() > 0
+    assert len(plans) == 1 and "parse_json" not in plans[0]
