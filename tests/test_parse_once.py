@@ -78,7 +78,7 @@ def test_rolled_lines_are_not_sent_to_every_task(spark, data_dir, monkeypatch):
     assert "BroadcastHashJoin [dir" not in plans["roll_sums"]
 
 
-@pytest.mark.parametrize("job", [jobs.event_time_windows])
+@pytest.mark.parametrize("job", [jobs.event_time_windows, jobs.streaming_fault_episodes])
 def test_streams_split_by_their_clocks_parse_before_the_split(spark, data_dir, monkeypatch, job):
     split, plans = jobs.by_event_time, []
 
